@@ -255,3 +255,7 @@ SELECT *, make_timestamp(timestamp * 1000000) AS event_time,
   CAST(floor(lat) AS DOUBLE) AS grid_lat, CAST(floor(lon) AS DOUBLE) AS grid_lon
 FROM p
 """
+
+VESSEL_DAY_FEATURES_DEDUP_SQL = VESSEL_DAY_FEATURES_SQL.replace(
+    "FROM positions", "FROM (SELECT DISTINCT * FROM positions)"
+)

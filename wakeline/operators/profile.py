@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.columns import grid_floor, safe_ratio, unit_hash, utc_date
 from wakeline.operators.features import (
+    VESSEL_CELL_SUMMARY_SQL,
+    VESSEL_DATE_SUMMARY_SQL,
+    VESSEL_SUMMARY_SQL,
     vessel_cell_summary,
     vessel_date_summary,
     vessel_summary,
@@ -261,3 +264,9 @@ SELECT avg(c) AS mean_positions FROM (
   WHERE mmsi IS NOT NULL AND timestamp IS NOT NULL
   GROUP BY mmsi, floor(timestamp / 86400))
 """
+
+PREVIEW_VESSEL_SUMMARY_SQL = f"SELECT * FROM ({VESSEL_SUMMARY_SQL}) ORDER BY mmsi LIMIT 5"
+PREVIEW_VESSEL_DATES_SQL = f"SELECT * FROM ({VESSEL_DATE_SUMMARY_SQL}) ORDER BY mmsi, date LIMIT 5"
+PREVIEW_VESSEL_CELLS_SQL = (
+    f"SELECT * FROM ({VESSEL_CELL_SUMMARY_SQL}) ORDER BY mmsi, grid_lat, grid_lon LIMIT 5"
+)
