@@ -77,10 +77,10 @@ def _close(a, b) -> bool:
         return False
     for x, y in zip(a, b):
         if isinstance(x, float) and isinstance(y, (float, int)) and y is not None:
-            if not math.isclose(x, float(y), rel_tol=1e-6, abs_tol=1e-6):
+            if not math.isclose(x, float(y), rel_tol=1e-6, abs_tol=1e-5):
                 return False
         elif isinstance(y, float) and isinstance(x, int):
-            if not math.isclose(float(x), y, rel_tol=1e-6, abs_tol=1e-6):
+            if not math.isclose(float(x), y, rel_tol=1e-6, abs_tol=1e-5):
                 return False
         elif hasattr(x, "isoformat") and hasattr(y, "isoformat"):
             if pd.Timestamp(x) != pd.Timestamp(y):

@@ -250,7 +250,7 @@ class RandomCutForestModel(Model, _ForestParams, MLWritable, MLReadable):
 
     def score_column(self, spark: SparkSession, features=None):
         """Column expression scoring an array-of-doubles column with this forest."""
-        feats = features or self.getFeaturesCol()
+        feats = self.getFeaturesCol() if features is None else features
         col = F.col(feats) if isinstance(feats, str) else feats
         if self.means is not None:
             m = F.array(*[F.lit(float(v)) for v in self.means])

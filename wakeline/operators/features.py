@@ -52,7 +52,17 @@ def vessel_day_features(positions: DataFrame) -> DataFrame:
     published as ``date_float_ts``, UTC midnight in epoch seconds as a float.
     """
     p = clean_measures(positions).withColumn("_day", utc_day("timestamp"))
-    out = p.groupBy("mmsi", "_day").agg(
+    out = p.groupBy("mmsi", "_day").agg(*daily_measures())
+    out = out.withColumn("date_float_ts", day_float_ts("_day")).withColumn(
+        "time_span_seconds_in_day",
+        F.col("last_timestamp_of_day") - F.col("first_timestamp_of_day"),
+    )
+    return out.select(*DAILY_COLUMNS)
+
+
+def daily_measures() -> list:
+    """The aggregate expressions of the daily table, over NaN-cleaned reports."""
+    return [
         F.min("timestamp").alias("first_timestamp_of_day"),
         F.max("timestamp").alias("last_timestamp_of_day"),
         F.count("mmsi").alias("position_count"),
@@ -72,12 +82,7 @@ def vessel_day_features(positions: DataFrame) -> DataFrame:
         F.max("lat").alias("max_lat"),
         F.min("lon").alias("min_lon"),
         F.max("lon").alias("max_lon"),
-    )
-    out = out.withColumn("date_float_ts", day_float_ts("_day")).withColumn(
-        "time_span_seconds_in_day",
-        F.col("last_timestamp_of_day") - F.col("first_timestamp_of_day"),
-    )
-    return out.select(*DAILY_COLUMNS)
+    ]
 
 
 def vessel_summary(positions: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ share it train it once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.forest import RandomCutForest
 from wakeline.functions.lineage import materialize
-from wakeline.operators import anomalies, features
+from wakeline.operators import anomalies, features, requests, tuning
 from wakeline.plans import jobs
 from wakeline.sources import fs, publish
 from wakeline.sources.tables import read_positions, read_table
@@ -123,3 +124,32 @@ def publish_daily_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def exploration_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Capped grouping comparison, with previews saved as CSV."""
     return jobs.exploration_job(spark, read_positions(spark, base_dir), fs.work_dir(spark, "explore"))
+
+
+def parse_score_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted 18-feature records of the first arrival of each scoring request."""
+    return requests.parse_requests(read_table(spark, base_dir, "score_requests"))
+
+
+def rejected_score_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refused scoring requests and records, with the reason."""
+    return requests.rejected_requests(read_table(spark, base_dir, "score_requests"))
+
+
+def score_parsed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every accepted request record scored with the trained forest (missing values as 0)."""
+    _, model_dir = trained_forest(spark, base_dir)
+    forest = jobs.load_model(model_dir)
+    recs = parse_score_requests(spark, base_dir)
+    return recs.select(
+        "request_id",
+        "record_no",
+        forest.score_column(spark, requests.zero_filled(F.col("features"))).alias("anomaly_score"),
+    )
+
+
+def tune_forest_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Agreement with reviewers' verdicts for a grid of forest sizes and flag thresholds."""
+    daily = features.vessel_day_features(read_positions(spark, base_dir))
+    consensus = review_label_consensus(spark, base_dir)
+    return tuning.tune_forest(anomalies.feature_vectors(daily), consensus)

@@ -106,7 +106,11 @@ def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     row per file with ``file_name`` and ``_header`` (the header line without
     its carriage return).
     """
-    joined = _headers_joined(lines, headers)
+    return classify_attached(_headers_joined(lines, headers))
+
+
+def classify_attached(joined: DataFrame) -> DataFrame:
+    """:func:`classify_lines` over lines that already carry their file's ``_header``."""
     body = strip_cr(F.col("text"))
     fields = split_fields(body)
     header_fields = split_fields(F.col("_header"))
