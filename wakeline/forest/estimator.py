@@ -24,7 +24,6 @@ JSON metadata file.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -172,16 +171,23 @@ def _moments(df: DataFrame, feats: str) -> tuple[list[float], list[float]]:
 
 
 def _pool(df: DataFrame, keys: list[str], size: int, seed: int) -> DataFrame:
-    """The ``size`` rows with the smallest seeded key hash (all rows if fewer)."""
-    total = df.count()
+    """The ``size`` rows with the smallest seeded key hash (all rows if fewer).
+
+    One aggregate counts the rows and, for every threshold 2^-k, the rows
+    hashing below it; the smallest threshold keeping at least ``size`` rows
+    filters the input, and a top-k over those few survivors gives the pool.
+    """
     hashed = df.withColumn("_u", unit_hash(seed, *keys))
-    if total <= size:
+    levels = list(range(0, 54))
+    counts = hashed.agg(
+        F.count("*").alias("n"),
+        *[F.count_if(F.col("_u") < F.lit(2.0**-k)).alias(f"c{k}") for k in levels],
+    ).first()
+    if counts["n"] <= size:
         return hashed
-    threshold = min(1.0, (size + 8.0 * math.sqrt(size) + 64.0) / total)
-    while threshold < 1.0 and hashed.where(F.col("_u") < threshold).count() < size:
-        threshold = min(1.0, threshold * 2)
+    k_best = max(k for k in levels if counts[f"c{k}"] >= size)
     order = [F.col("_u")] + [F.col(k).asc_nulls_first() for k in keys]
-    return hashed.where(F.col("_u") < threshold).orderBy(*order).limit(size)
+    return hashed.where(F.col("_u") < F.lit(2.0**-k_best)).orderBy(*order).limit(size)
 
 
 def _tree_samples(df, keys, feats, n_trees, m, seed) -> DataFrame:
@@ -205,6 +211,21 @@ def _grow(samples: DataFrame, keys, feats, seed) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least the cluster's default parallelism, for CPU-heavy Python work.
+
+    Scoring costs far more per row than moving the row, so an input read as
+    a few large splits is first spread round-robin over all cores; inputs
+    that already have enough partitions are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 class RandomCutForestModel(Model, _ForestParams, MLWritable, MLReadable):
     """A fitted forest; ``transform`` adds the anomaly score (higher is more unusual)."""
 
@@ -261,7 +282,7 @@ class RandomCutForestModel(Model, _ForestParams, MLWritable, MLReadable):
         return self._score_udf(spark)(col)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(
+        return spread(dataset).withColumn(
             self.getOrDefault(self.scoreCol), self.score_column(dataset.sparkSession)
         )
 

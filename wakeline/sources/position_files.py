@@ -56,43 +56,48 @@ def gear_of(file_name: Column) -> Column:
 
 def _number(text: Column) -> Column:
     """A double from text; empty, NaN in any case or unparsable text give NULL."""
-    v = F.when(F.lower(text) == "nan", F.lit(None)).otherwise(text)
-    x = v.try_cast("double")
-    return F.nanvl(x, F.lit(None).cast("double"))
-
-
-def _integral(text: Column) -> Column:
-    """A long when the text is an integral number (``1.0`` included), else NULL."""
-    d = F.when(F.lower(text) == "nan", F.lit(None)).otherwise(text).try_cast("decimal(38,6)")
-    return F.when(d == F.floor(d), d.try_cast("long"))
-
-
-def _floor_long(text: Column) -> Column:
-    """The floor of a number in the text, as a long."""
-    d = F.when(F.lower(text) == "nan", F.lit(None)).otherwise(text).try_cast("decimal(38,6)")
-    return F.floor(d).try_cast("long")
+    return F.nanvl(text.try_cast("double"), F.lit(None).cast("double"))
 
 
 def _field(fields: Column, header: Column, name: str) -> Column:
-    """The value under ``name`` in the header, NULL when the file lacks that column."""
+    """The value under ``name`` in the header (quotes removed, trimmed), NULL when the
+    file lacks that column."""
     idx = F.array_position(header, F.lit(name)).cast("int")
-    return F.get(fields, idx - F.lit(1))
+    return F.trim(F.regexp_replace(F.get(fields, idx - F.lit(1)), '"', ""))
 
 
-def _typed_columns(fields: Column, header: Column) -> list[Column]:
-    raw = {n: _field(fields, header, n) for n in HEADER_NAMES}
-    empty_to_null = {n: F.when(raw[n] != "", raw[n]) for n in HEADER_NAMES}
-    cols = [
-        _integral(empty_to_null["mmsi"]).alias("mmsi"),
-        _floor_long(empty_to_null["timestamp"]).alias("timestamp"),
-    ]
-    cols += [_number(empty_to_null[m]).alias(m) for m in POSITION_MEASURES]
-    cols.append(empty_to_null["source"].alias("source"))
-    return cols
+def _typed(values: DataFrame) -> DataFrame:
+    """Typed columns from the extracted text values ``_v_<name>``.
+
+    Built in two projections so every value is extracted once per line and
+    every decimal parse happens once.
+    """
+    v = {n: F.col(f"_v_{n}") for n in HEADER_NAMES}
+    staged = values.select(
+        "*",
+        v["mmsi"].try_cast("decimal(38,6)").alias("_d_mmsi"),
+        v["timestamp"].try_cast("decimal(38,6)").alias("_d_timestamp"),
+    )
+    d_mmsi, d_ts = F.col("_d_mmsi"), F.col("_d_timestamp")
+    return staged.select(
+        "file_name",
+        "line_no",
+        F.when(d_mmsi == F.floor(d_mmsi), d_mmsi.try_cast("long")).alias("mmsi"),
+        F.floor(d_ts).try_cast("long").alias("timestamp"),
+        *[_number(v[m]).alias(m) for m in POSITION_MEASURES],
+        F.when(v["source"] != "", v["source"]).alias("source"),
+        gear_of(F.col("file_name")).alias("gear"),
+    )
 
 
 def _headers_joined(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Attach each file's header to its lines, broadcasting the headers when few."""
+    """Attach each file's header and its cleaned names to its lines.
+
+    The header names are split and cleaned once per file, before the join.
+    Headers are broadcast while there are few files (one small row each);
+    beyond that the join shuffles on the file name.
+    """
+    headers = headers.withColumn("_header_fields", split_fields(F.col("_header")))
     n_files = headers.count()
     if n_files <= BROADCAST_HEADER_LIMIT:
         headers = F.broadcast(headers)
@@ -110,11 +115,17 @@ def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def classify_attached(joined: DataFrame) -> DataFrame:
-    """:func:`classify_lines` over lines that already carry their file's ``_header``."""
+    """:func:`classify_lines` over lines that already carry their file's ``_header``.
+
+    Lines are split once, on commas outside quotes; quotes and spaces are
+    removed only from the values that are read.
+    """
+    if "_header_fields" not in joined.columns:
+        joined = joined.withColumn("_header_fields", split_fields(F.col("_header")))
     body = strip_cr(F.col("text"))
-    fields = split_fields(body)
-    header_fields = split_fields(F.col("_header"))
-    out = joined.select(
+    fields = F.split(body, _FIELD_SEP, -1)
+    header_fields = F.col("_header_fields")
+    return joined.select(
         "file_name",
         "line_no",
         "text",
@@ -127,7 +138,6 @@ def classify_attached(joined: DataFrame) -> DataFrame:
         fields.alias("_fields"),
         header_fields.alias("_header_fields"),
     )
-    return out
 
 
 def _lines_from_table(position_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -141,12 +151,15 @@ def _lines_from_table(position_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def accepted_rows(classified: DataFrame) -> DataFrame:
     """Typed position rows of the accepted lines, with file name, line number and gear."""
     ok = classified.where(F.col("_status") == "accepted")
-    return ok.select(
+    values = ok.select(
         "file_name",
         "line_no",
-        *_typed_columns(F.col("_fields"), F.col("_header_fields")),
-        gear_of(F.col("file_name")).alias("gear"),
+        *[
+            _field(F.col("_fields"), F.col("_header_fields"), n).alias(f"_v_{n}")
+            for n in HEADER_NAMES
+        ],
     )
+    return _typed(values)
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
