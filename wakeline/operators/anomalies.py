@@ -107,11 +107,25 @@ def labelled_vessel_days(daily: DataFrame, consensus: DataFrame) -> DataFrame:
 
 
 def evaluate_flags(flagged: DataFrame, consensus: DataFrame) -> DataFrame:
-    """Confusion counts, accuracy, precision, recall and F1 of the flags against verdicts."""
+    """Confusion counts, accuracy, precision, recall and F1 of the flags against verdicts.
+
+    Only vessel-days with a settled verdict count (an inner join on vessel
+    and UTC day).
+    """
     f = flagged.select("mmsi", float_ts_date("date_float_ts").alias("_day"), "is_anomaly")
     c = consensus.select("mmsi", F.col("day").alias("_day"), F.col("is_anomaly").alias("_truth"))
-    m = f.join(c, ["mmsi", "_day"], "inner")
-    flag, truth = F.col("is_anomaly"), F.col("_truth")
+    return evaluate(f.join(c, ["mmsi", "_day"], "inner"), "_truth")
+
+
+def evaluate(labelled: DataFrame, label_col: str, flag_col: str = "is_anomaly") -> DataFrame:
+    """One row of confusion counts and ratios for a flag column against a 0/1 label column.
+
+    A single aggregate of conditional counts; any ratio with a zero
+    denominator, and F1 with a missing input, is NULL.
+    """
+    m = labelled
+    flag = F.coalesce(F.col(flag_col), F.lit(False))
+    truth = F.col(label_col)
     counts = m.agg(
         count_where(truth == 1).alias("labelled_positive"),
         count_where(truth == 0).alias("labelled_negative"),

@@ -39,6 +39,24 @@ def clean_measures(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def drop_source(df: DataFrame) -> DataFrame:
+    """The reports without the ``source`` labelling-batch column (a no-op when absent)."""
+    return df.drop("source")
+
+
+def with_event_time(df: DataFrame) -> DataFrame:
+    """Add ``event_time``, the report time as a timestamp, when ``timestamp`` is present."""
+    if "timestamp" not in df.columns:
+        return df
+    return df.withColumn("event_time", event_time("timestamp"))
+
+
+def with_day(df: DataFrame) -> DataFrame:
+    """Add the UTC day in its two forms: ``date_float_ts`` (float midnight) and ``date``."""
+    day = utc_day("timestamp")
+    return df.withColumn("date_float_ts", day_float_ts(day)).withColumn("date", utc_date("timestamp"))
+
+
 def _mean(c: str):
     return F.avg(c)
 

@@ -73,6 +73,19 @@ def _start(
     return q
 
 
+def score_stream(model, feature_stream: DataFrame) -> DataFrame:
+    """A stream of feature rows with the fixed forest's ``anomaly_score`` added (stateless)."""
+    return model.transform(feature_stream)
+
+
+def write_json_stream(
+    scored: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Append scored rows as JSON lines, one folder per micro-batch."""
+    sink = AppendLog(output_dir, fmt="json")
+    return _start(scored, sink.write, checkpoint_dir, "append", available_now, "json_scores")
+
+
 # Running vessel-day features -------------------------------------------------
 
 
