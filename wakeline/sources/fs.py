@@ -36,6 +36,14 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isFile()]
 
 
+def list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the sub-folders of ``folder`` (none when it does not exist)."""
+    fs, p = _fs_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()]
+
+
 def delete(spark: SparkSession, path: str, recursive: bool = True) -> None:
     """Delete a path this library created itself."""
     fs, p = _fs_path(spark, path)
