@@ -61,3 +61,13 @@ def test_resolve_feature_columns_table(spark):
         assert out[mid]["source"] == "header" and out[mid]["ok"]
     assert out[109]["ok"] is False and out[109]["features"] == []
     assert out[104]["features"][-1] == "vessel_class" and "course_range" not in out[104]["features"]
+
+
+def test_parallel_publication_reads_the_same(spark, scratch):
+    d = data_dir("sf0.01")
+    daily = features.vessel_day_features(read_positions(spark, d))
+    publish.publish_features(daily.repartition(4), scratch, single_file=False)
+    assert os.path.isdir(os.path.join(scratch, "aggregated_vessel_days.csv"))
+    names, src = publish.resolve_columns(spark, scratch)
+    assert names == DAILY_COLUMNS and src.endswith("columns_daily.json")
+    assert_same(publish.read_features(spark, scratch), d, features.VESSEL_DAY_FEATURES_SQL)

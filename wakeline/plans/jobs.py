@@ -26,13 +26,17 @@ FOREST_DIR = "forest"
 ANOMALIES_DIR = "anomalies"
 
 
-def daily_feature_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def daily_feature_job(
+    spark: SparkSession, input_dir: str, output_dir: str, single_file: bool = True
+) -> DataFrame:
     """Read every raw position CSV file under ``input_dir``, publish daily features to ``output_dir``.
 
     Drops ``source``, rolls reports up by vessel and UTC day, writes
     ``aggregated_vessel_days.csv`` and then ``columns_daily.json``. The
     input and output counts are collected with ``observe`` during the write,
     so the input is scanned once. Returns the published table read back.
+    With ``single_file=False`` the table is published as parallel part files
+    under the same name, for daily tables too large for one writing task.
     """
     rows = read_position_csv(spark, input_dir).drop("source", "file_name", "line_no", "gear")
     from pyspark.sql import Observation
@@ -42,7 +46,7 @@ def daily_feature_job(spark: SparkSession, input_dir: str, output_dir: str) -> D
     daily = features.vessel_day_features(rows)
     made = Observation("output")
     daily = daily.observe(made, F.count(F.lit(1)).alias("vessel_days"))
-    paths = publish.publish_features(daily, output_dir)
+    paths = publish.publish_features(daily, output_dir, single_file=single_file)
     log.info(
         "read %s position rows, published %s vessel-days to %s",
         seen.get.get("rows"),

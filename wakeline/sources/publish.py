@@ -66,15 +66,19 @@ def manifest_text(columns: list[str]) -> str:
     return json.dumps({MANIFEST_KEY: list(columns)}, indent=2)
 
 
-def publish_features(daily: DataFrame, directory: str) -> dict:
-    """Publish the daily table as one CSV file, then its column manifest.
+def publish_features(daily: DataFrame, directory: str, single_file: bool = True) -> dict:
+    """Publish the daily table as CSV with a header, then its column manifest.
 
+    By default the table is one file. With ``single_file=False`` it is a
+    folder of part files under the same name, written by every task in
+    parallel; Spark readers open either form, so training is unchanged. Use
+    it when the daily table is too large for one writing task.
     Returns the paths written. Raises when either write fails.
     """
     spark = daily.sparkSession
     data_path = fs.join(directory, DAILY_DATA_FILE)
     manifest_path = fs.join(directory, MANIFEST_FILE)
-    write_table(daily, data_path, single_file=True)
+    write_table(daily, data_path, single_file=single_file)
     fs.write_text(spark, manifest_path, manifest_text(daily.columns))
     return {"data": data_path, "manifest": manifest_path}
 
