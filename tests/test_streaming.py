@@ -75,3 +75,17 @@ def test_streamed_lines_equal_batch_reader(spark, scratch):
     assert got == rows
     got_bad = sorted(tuple(r) for r in stream_files.read_streamed_quarantine(spark, out).collect())
     assert got_bad == bad
+
+
+def test_change_log_snapshots_keep_the_latest_rows(spark, scratch):
+    from wakeline.streaming.sinks import KeyedChangeLog
+
+    log = KeyedChangeLog(scratch, ["k"], snapshot_every=2)
+    # made-up upserts for the test: key 1 changes in every batch, key 2 once, key 3 late
+    batches = [[(1, 10), (2, 20)], [(1, 11)], [(1, 12)], [(3, 30)], [(1, 13)]]
+    for n, rows in enumerate(batches):
+        log.write(spark.createDataFrame(rows, "k long, v long"), n)
+    assert sorted(os.listdir(os.path.join(scratch, "snapshots"))) == ["batch_id=1", "batch_id=3"]
+    assert sorted(tuple(r) for r in log.read(spark).collect()) == [(1, 13), (2, 20), (3, 30)]
+    log.write(spark.createDataFrame([(3, 30)], "k long, v long"), 3)
+    assert sorted(tuple(r) for r in log.read(spark).collect()) == [(1, 13), (2, 20), (3, 30)]

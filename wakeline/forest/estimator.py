@@ -214,16 +214,19 @@ def _grow(samples: DataFrame, keys, feats, seed) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """``df`` over at least the cluster's default parallelism, for CPU-heavy Python work.
 
-    Scoring costs far more per row than moving the row, so an input read as
-    a few large splits is first spread round-robin over all cores; inputs
-    that already have enough partitions are left as they are.
+    Scoring costs far more per row than moving the row, so the rows are
+    first spread round-robin over at least all cores. An explicit partition
+    count also keeps adaptive execution from merging small inputs into one
+    task ahead of the Python stage.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming:
         return df
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        current = 0
+    return df.repartition(max(current, target))
 
 
 class RandomCutForestModel(Model, _ForestParams, MLWritable, MLReadable):
@@ -281,6 +284,11 @@ class RandomCutForestModel(Model, _ForestParams, MLWritable, MLReadable):
             )
         return self._score_udf(spark)(col)
 
+    def score(self, df: DataFrame, features=None, score_col: str | None = None) -> DataFrame:
+        """``df`` spread over the cluster with the score of a features column added."""
+        name = score_col or self.getOrDefault(self.scoreCol)
+        return spread(df).withColumn(name, self.score_column(df.sparkSession, features))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return spread(dataset).withColumn(
             self.getOrDefault(self.scoreCol), self.score_column(dataset.sparkSession)

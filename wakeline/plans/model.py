@@ -141,11 +141,8 @@ def score_parsed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     _, model_dir = trained_forest(spark, base_dir)
     forest = jobs.load_model(model_dir)
     recs = parse_score_requests(spark, base_dir)
-    return recs.select(
-        "request_id",
-        "record_no",
-        forest.score_column(spark, requests.zero_filled(F.col("features"))).alias("anomaly_score"),
-    )
+    scored = forest.score(recs, requests.zero_filled(F.col("features")))
+    return scored.select("request_id", "record_no", "anomaly_score")
 
 
 def tune_forest_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
