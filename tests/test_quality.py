@@ -67,3 +67,24 @@ def test_dedup_features_keys_and_counts(spark):
     assert all(dedup[k] <= full[k] for k in full)
     assert_same(plans.vessel_day_features_dedup(spark, d), d,
                 features.VESSEL_DAY_FEATURES_SQL.replace("FROM positions", "FROM (SELECT DISTINCT * FROM positions)"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_track_gaps_match_duckdb(spark, scale):
+    from wakeline.operators import tracks
+
+    assert_same(plans.vessel_track_gaps(spark, data_dir(scale)), data_dir(scale),
+                tracks.VESSEL_TRACK_GAPS_SQL)
+
+
+def test_track_gaps_by_hand(spark):
+    from wakeline.operators import tracks
+
+    # made-up reports for the test: a repeat, a two-hour silence, a lone report, null keys
+    rows = [(1, 0), (1, 0), (1, 60), (1, 7260), (2, 86400), (None, 5), (3, None)]
+    df = spark.createDataFrame(rows, "mmsi long, timestamp long")
+    got = sorted(tuple(r) for r in tracks.vessel_track_gaps(df).collect())
+    assert [(r[0], r[2], r[3], r[4], r[5]) for r in got] == [
+        (1, 4, 7200, 1, 2.0),
+        (2, 1, None, 0, 0.0),
+    ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators import features, quality
+from wakeline.operators import features, quality, tracks
 from wakeline.sources.tables import read_positions, read_table
 
 
@@ -73,3 +73,8 @@ def gear_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.gear_summary(
         read_positions(spark, base_dir), read_table(spark, base_dir, "gear_types")
     )
+
+
+def vessel_track_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per vessel and UTC day: reports, longest reporting gap, gaps over an hour, dark hours."""
+    return tracks.vessel_track_gaps(read_positions(spark, base_dir))
