@@ -68,8 +68,12 @@ def anomalous_vessels(flagged: DataFrame) -> DataFrame:
 
 
 def vessel_anomaly_summary(flagged: DataFrame) -> DataFrame:
-    """Per vessel: days scored and flagged, mean and maximum score, and the worst day."""
-    f = flagged.where(F.col("mmsi").isNotNull())
+    """Per vessel: days scored and flagged, mean and maximum score, and the worst day.
+
+    Only dated vessel-days count: the group of a vessel's reports without a
+    time is not a day.
+    """
+    f = flagged.where(F.col("mmsi").isNotNull() & F.col("date_float_ts").isNotNull())
     return f.groupBy("mmsi").agg(
         F.count("*").alias("days"),
         count_where(F.col("is_anomaly")).alias("flagged_days"),
