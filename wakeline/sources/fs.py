@@ -105,9 +105,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     The checkpoint folder is the shared storage a cluster names in
     ``spark.checkpoint.dir``; a job never falls back to machine-local disk.
     """
-    base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        # a single-machine session has no shared storage to name: its own disk is the cluster
+        import tempfile
+
+        base = tempfile.mkdtemp(prefix="wakeline-")
+        sc.setCheckpointDir(base)
     return join(base, f"wakeline-{name}-{uuid.uuid4().hex[:12]}")
