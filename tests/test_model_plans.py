@@ -68,3 +68,11 @@ def test_saved_model_and_record(spark):
     forest = jobs.load_model(model_dir)
     assert forest.threshold is not None and forest.nodes["tree_id"].nunique() == 100
     assert os.path.basename(record["input_data_source"]) == "aggregated_vessel_days.csv"
+
+
+def test_daily_flag_rate_adds_up(spark, scored):
+    d = data_dir("sf0.01")
+    rate = model.daily_flag_rate(spark, d)
+    total = rate.agg(F.sum("vessel_days"), F.sum("flagged")).first()
+    assert total[0] == scored.where("date_float_ts is not null").count()
+    assert total[1] == scored.where("date_float_ts is not null and is_anomaly").count()

@@ -89,6 +89,22 @@ def vessel_anomaly_summary(flagged: DataFrame) -> DataFrame:
     )
 
 
+def daily_flag_rate(scored: DataFrame, threshold: float | None) -> DataFrame:
+    """Per UTC date: vessel-days scored, mean score, and how many exceed a fixed threshold.
+
+    With the threshold stored at training time, a rising flagged share shows
+    the data drifting away from what the forest was trained on.
+    """
+    s = scored.where(F.col("date_float_ts").isNotNull())
+    over = F.col("anomaly_score") > F.lit(threshold) if threshold is not None else F.lit(False)
+    out = s.groupBy(float_ts_date("date_float_ts").alias("date")).agg(
+        F.count("*").alias("vessel_days"),
+        F.avg("anomaly_score").alias("mean_score"),
+        count_where(over).alias("flagged"),
+    )
+    return out.withColumn("flagged_share", safe_ratio(F.col("flagged"), F.col("vessel_days")))
+
+
 def review_label_consensus(reviews: DataFrame) -> DataFrame:
     """One verdict per reviewed vessel-day: the latest non-null review wins.
 

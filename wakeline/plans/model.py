@@ -77,6 +77,13 @@ def vessel_anomaly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return anomalies.vessel_anomaly_summary(_scored(spark, base_dir))
 
 
+def daily_flag_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC date: vessel-days, mean score and share above the stored training threshold."""
+    _, model_dir = trained_forest(spark, base_dir)
+    forest = jobs.load_model(model_dir)
+    return anomalies.daily_flag_rate(_scored(spark, base_dir), forest.threshold)
+
+
 def review_label_consensus(spark: SparkSession, base_dir: str) -> DataFrame:
     """One settled verdict per reviewed vessel-day."""
     return anomalies.review_label_consensus(read_table(spark, base_dir, "review_labels"))
