@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 
 from conftest import data_dir
@@ -88,3 +89,21 @@ def test_track_gaps_by_hand(spark):
         (1, 4, 7200, 1, 2.0),
         (2, 1, None, 0, 0.0),
     ]
+
+
+def test_fingerprint_repeats_follow_row_equality(spark):
+    # made-up rows for the test: null placement, signed zero and NaN copies
+    rows = [
+        ("g", None, 5.0), ("g", 5.0, None),
+        ("g", 0.0, 1.0), ("g", -0.0, 1.0),
+        ("g", float("nan"), 2.0), ("g", float("nan"), 2.0),
+        ("g", None, None), ("g", None, None),
+    ]
+    df = spark.createDataFrame(rows, "gear string, speed double, course double")
+    for c in ("mmsi", "timestamp"):
+        df = df.withColumn(c, F.lit(None).cast("long"))
+    for c in ("lat", "lon", "is_fishing"):
+        df = df.withColumn(c, F.lit(1.0))
+    r = quality.position_quality_report(df).first()
+    assert r["rows"] == 8 and r["repeated_rows"] == 3
+    assert r["repeated_rows"] == 8 - df.distinct().count()

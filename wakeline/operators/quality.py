@@ -80,14 +80,50 @@ def vessel_day_features_dedup(positions: DataFrame) -> DataFrame:
     return vessel_day_features(dedup_positions(positions))
 
 
+def row_fingerprint(df: DataFrame):
+    """A 128-bit fingerprint of a whole row: two independently seeded xxhash64 values.
+
+    A bit mask of the null columns is hashed too, so rows that differ only in
+    which column is null differ, and -0.0 is folded into 0.0, so rows that
+    compare equal hash equal (NaN already hashes as one value). Two rows
+    collide with probability about 2^-128.
+    """
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        cols.append(c + F.lit(0.0) if f.dataType.typeName() in ("double", "float") else c)
+    mask = sum(
+        (F.when(F.col(f.name).isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, f in
+         enumerate(df.schema.fields)),
+        F.lit(0),
+    )
+    return F.struct(
+        F.xxhash64(F.lit(1), mask, *cols).alias("h1"), F.xxhash64(F.lit(2), mask, *cols).alias("h2")
+    )
+
+
 def position_quality_report(positions: DataFrame) -> DataFrame:
-    """Per gear: rows, missing keys and measures, AIS codes, zero positions, repeats."""
-    groups = duplicate_groups(positions)
-    counters = quality_counters("copies")
-    return groups.groupBy("gear").agg(
-        F.sum("copies").cast("long").alias("rows"),
-        *counters,
-        (F.sum("copies") - F.count("*")).cast("long").alias("repeated_rows"),
+    """Per gear: rows, missing keys and measures, AIS codes, zero positions, repeats.
+
+    Two aggregates joined on the gear (a handful of rows each): the counters
+    are partial aggregates, so one row per gear per partition reaches their
+    shuffle; repeated rows are all rows minus the distinct row fingerprints,
+    so the only per-row data shuffled is the gear and a 16-byte fingerprint,
+    never the row itself.
+    """
+    counters = positions.groupBy("gear").agg(F.count("*").alias("rows"), *quality_counters())
+    distinct = (
+        positions.select("gear", row_fingerprint(positions).alias("_fp"))
+        .groupBy("gear")
+        .agg(F.count_distinct("_fp").alias("_distinct"))
+    )
+    out = counters.join(distinct, counters["gear"].eqNullSafe(distinct["gear"]), "left")
+    names = ["rows", "null_mmsi", "null_timestamp", "missing_speed", "missing_course",
+             "missing_position", "speed_code", "course_code", "zero_position", "no_fishing_label"]
+    return out.select(
+        counters["gear"].alias("gear"),
+        *[counters[n] for n in names],
+        (counters["rows"] - F.coalesce(distinct["_distinct"], F.lit(0))).alias("repeated_rows"),
     )
 
 
