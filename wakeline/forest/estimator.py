@@ -191,11 +191,23 @@ def _pool(df: DataFrame, keys: list[str], size: int, seed: int) -> DataFrame:
 
 
 def _tree_samples(df, keys, feats, n_trees, m, seed) -> DataFrame:
+    """Each tree's ``m`` rows: (tree_id, _rn, features).
+
+    Pool rows are numbered once in hash order (a window over at most
+    ``n_trees * m`` rows). The per-tree draw then ranks only small
+    ``(tree_id, _idx)`` pairs, and the features are attached by a broadcast
+    of the pool, whose size is fixed by the forest's parameters.
+    """
     pool = _pool(df, keys, n_trees * m, seed)
-    per_tree = pool.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-    per_tree = per_tree.withColumn("_h", unit_hash(seed, F.col("tree_id"), *keys))
-    w = Window.partitionBy("tree_id").orderBy("_h", *[F.col(k).asc_nulls_first() for k in keys])
-    return per_tree.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= m)
+    order = [F.col("_u")] + [F.col(k).asc_nulls_first() for k in keys]
+    indexed = pool.withColumn("_idx", F.row_number().over(Window.orderBy(*order)) - 1)
+    indexed = indexed.select("_idx", feats).persist()
+    trees = indexed.select(
+        "_idx", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree_id")
+    ).withColumn("_h", unit_hash(seed, F.col("tree_id"), F.col("_idx")))
+    w = Window.partitionBy("tree_id").orderBy("_h", "_idx")
+    picks = trees.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= m)
+    return picks.join(F.broadcast(indexed), "_idx").select("tree_id", "_rn", feats)
 
 
 def _grow(samples: DataFrame, keys, feats, seed) -> DataFrame:
@@ -206,9 +218,10 @@ def _grow(samples: DataFrame, keys, feats, seed) -> DataFrame:
         rng = np.random.default_rng([int(seed), tree_id])
         return grow_tree(points, rng, tree_id)
 
-    return samples.select("tree_id", "_rn", feats).groupBy("tree_id").applyInPandas(
-        grow, schema=NODE_SCHEMA
-    )
+    # an explicit count keeps adaptive execution from merging the trees into one task
+    parts = samples.sparkSession.sparkContext.defaultParallelism * 2
+    spread_trees = samples.select("tree_id", "_rn", feats).repartition(parts, "tree_id")
+    return spread_trees.groupBy("tree_id").applyInPandas(grow, schema=NODE_SCHEMA)
 
 
 def spread(df: DataFrame) -> DataFrame:

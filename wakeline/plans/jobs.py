@@ -88,8 +88,7 @@ def train_model_job(
         standardize=standardize,
     )
     model = forest.fit(vectors)
-    scored = materialize(model.transform(vectors).select("anomaly_score"))
-    model.threshold = anomalies.score_threshold(scored, k)
+    model.threshold = anomalies.score_threshold(model.transform(vectors).select("anomaly_score"), k)
     model.write().overwrite().save(fs.join(model_dir, FOREST_DIR))
     record = {
         "model_name": MODEL_NAME,
