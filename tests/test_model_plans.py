@@ -39,19 +39,19 @@ def test_flags_follow_the_threshold(scored):
     assert bad == 0 and scored.where(F.col("anomaly_score") < 0).count() == 0
 
 
-def test_standardized_ranks_fast_days_higher(spark, scored):
-    d = data_dir("sf0.01")
-    daily = rollups.vessel_day_features(spark, d)
-    st = model.train_forest_standardized(spark, d).join(
-        daily.select("mmsi", "date_float_ts", "max_speed"), ["mmsi", "date_float_ts"]
-    )
+def test_standardized_ranks_fast_days_higher(spark):
+    # at the smallest scales every fast day already ranks above the median unscaled
+    d = data_dir("sf0.1")
+    daily = rollups.vessel_day_features(spark, d).select("mmsi", "date_float_ts", "max_speed")
+    plain = model.batch_score_job(spark, d).join(daily, ["mmsi", "date_float_ts"])
+    st = model.train_forest_standardized(spark, d).join(daily, ["mmsi", "date_float_ts"])
 
     def share_above_median(df):
         med = df.approxQuantile("anomaly_score", [0.5], 0.0)[0]
         fast = df.where("max_speed >= 24")
         return fast.where(F.col("anomaly_score") > med).count() / fast.count()
 
-    assert share_above_median(st) > share_above_median(scored)
+    assert share_above_median(st) > share_above_median(plain)
 
 
 def test_request_records_score_like_vessel_days(spark):
