@@ -40,6 +40,7 @@ from pyspark.sql import types as T
 
 from wakeline.forest.trees import NODE_COLUMNS, NODE_SCHEMA, PackedForest, grow_tree
 from wakeline.functions.columns import unit_hash
+from wakeline.functions.lineage import spread as spread_rows
 from wakeline.session import ship_package
 
 
@@ -225,21 +226,8 @@ def _grow(samples: DataFrame, keys, feats, seed) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least the cluster's default parallelism, for CPU-heavy Python work.
-
-    Scoring costs far more per row than moving the row, so the rows are
-    first spread round-robin over at least all cores. An explicit partition
-    count also keeps adaptive execution from merging small inputs into one
-    task ahead of the Python stage.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        current = 0
-    return df.repartition(max(current, target))
+    """``df`` spread over at least all cores ahead of Python scoring."""
+    return spread_rows(df, always=True)
 
 
 class RandomCutForestModel(Model, _ForestParams, MLWritable, MLReadable):

@@ -20,3 +20,25 @@ def materialize(df: DataFrame) -> DataFrame:
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
+
+
+def spread(df: DataFrame, always: bool = False) -> DataFrame:
+    """``df`` over at least the cluster's default parallelism, for CPU-heavy row work.
+
+    Parsing text or scoring with a Python UDF costs far more per row than
+    moving the row, so an input read as fewer splits than there are cores is
+    spread round-robin first; inputs that already have enough partitions are
+    left alone. With ``always`` the rows are repartitioned regardless, which
+    also keeps adaptive execution from merging a small input into one task
+    just before the costly stage.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        current = 0
+    if always or current < target:
+        return df.repartition(max(current, target))
+    return df

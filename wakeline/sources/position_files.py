@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.lineage import spread
 from wakeline.schema import POSITION_COLUMNS, POSITION_MEASURES
 
 # Column names a header line may hold.
@@ -141,7 +142,7 @@ def classify_attached(joined: DataFrame) -> DataFrame:
 
 
 def _lines_from_table(position_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    lines = position_lines.select("file_name", F.col("line_no").cast("int"), "text")
+    lines = spread(position_lines.select("file_name", F.col("line_no").cast("int"), "text"))
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name", strip_cr(F.col("text")).alias("_header")
     )
