@@ -89,3 +89,42 @@ def test_change_log_snapshots_keep_the_latest_rows(spark, scratch):
     assert sorted(tuple(r) for r in log.read(spark).collect()) == [(1, 13), (2, 20), (3, 30)]
     log.write(spark.createDataFrame([(3, 30)], "k long, v long"), 3)
     assert sorted(tuple(r) for r in log.read(spark).collect()) == [(1, 13), (2, 20), (3, 30)]
+
+
+def test_stream_flags_and_request_scores_equal_batch(spark, scratch):
+    from wakeline.plans import jobs, model
+
+    scale = "sf0.01"
+    d = data_dir(scale)
+    _, model_dir = model.trained_forest(spark, d)
+    forest = jobs.load_model(model_dir)
+
+    paths = _split(spark, scale, "positions", os.path.join(scratch, "parts"), 3)
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    _feed(paths, src, 1)
+    stream.stream_flag_vessel_days(spark, src, out, ckpt, forest, max_files_per_trigger=1)
+    _feed(paths, src, 3)
+    stream.stream_flag_vessel_days(spark, src, out, ckpt, forest, max_files_per_trigger=1)
+    got = {(r[0], r[1]): (r[2], r[3]) for r in stream.read_flagged_vessel_days(spark, out).collect()}
+    want = {(r[0], r[1]): (r[2], r[3]) for r in model.batch_score_job(spark, d).collect()}
+    assert got.keys() == want.keys()
+    for k, (score, flag) in want.items():
+        assert got[k][1] == flag and got[k][0] == pytest.approx(score, rel=1e-9, abs=1e-12), k
+
+    rpaths = _split(spark, scale, "score_requests", os.path.join(scratch, "rparts"), 3)
+    rsrc = os.path.join(scratch, "rsrc")
+    os.makedirs(rsrc)
+    rout, rckpt = os.path.join(scratch, "rout"), os.path.join(scratch, "rckpt")
+    _feed(rpaths, rsrc, 2)
+    stream.stream_score_requests(spark, rsrc, rout, rckpt, forest, max_files_per_trigger=1)
+    _feed(rpaths, rsrc, 3)
+    stream.stream_score_requests(spark, rsrc, rout, rckpt, forest, max_files_per_trigger=1)
+    got = sorted(tuple(r) for r in stream.read_scored_requests(spark, rout).collect())
+    want = sorted(tuple(r) for r in model.score_parsed_requests(spark, d).collect())
+    assert [g[:2] for g in got] == [w[:2] for w in want]
+    assert all(g[2] == w[2] for g, w in zip(got, want))
+    bad = sorted((r[0], r[1] or 0, r[2]) for r in stream.read_rejected_requests(spark, rout).collect())
+    want_bad = sorted((r[0], r[1] or 0, r[2]) for r in model.rejected_score_requests(spark, d).collect())
+    assert bad == want_bad

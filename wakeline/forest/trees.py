@@ -17,6 +17,12 @@ and never changes the tree. Walking from the root with ``reach = 1`` and
 that adds ``reach * p * max(best, n)``, and ``reach`` shrinks by ``1 - p``.
 Following the cut, ``best`` becomes ``max(best, n_sibling / (n_child + 1))``;
 at a leaf the remaining ``reach * best`` is added.
+
+The score jumps where a point meets a stored point exactly (duplicates are
+never cut off), so a point is taken as inside a box when it overshoots by
+no more than ``SNAP`` relative to its own size. The same vessel-day computed
+by a batch and by a stream, whose sums may differ in the last bits, then
+scores the same.
 """
 
 from __future__ import annotations
@@ -36,6 +42,9 @@ NODE_COLUMNS = [
     "box_max",
 ]
 
+# Relative overshoot of a box still counted as inside it.
+SNAP = 1e-9
+
 NODE_SCHEMA = (
     "tree_id INT, node_id INT, left_id INT, right_id INT, cut_dim INT, cut_value DOUBLE, "
     "n_points INT, box_min ARRAY<DOUBLE>, box_max ARRAY<DOUBLE>"
@@ -111,6 +120,7 @@ class PackedForest:
 
     def _score_chunk(self, x: np.ndarray) -> np.ndarray:
         b, t = len(x), self.n_trees
+        slack = SNAP * (1.0 + np.abs(x))
         row = np.repeat(np.arange(b), t)
         cur = np.tile(self.roots, b)
         reach = np.ones(b * t)
@@ -120,10 +130,13 @@ class PackedForest:
         while active.size:
             nd = cur[active]
             xr = x[row[active]]
+            sr = slack[row[active]]
             base = self.side_sum[nd]
             below = self.box_min[nd] - xr
+            below -= sr
             np.maximum(below, 0.0, out=below)
             above = xr - self.box_max[nd]
+            above -= sr
             np.maximum(above, 0.0, out=above)
             below += above
             ext = base + _row_sum(below)
