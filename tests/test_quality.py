@@ -8,9 +8,10 @@ import pytest
 
 from conftest import data_dir
 from oracle import assert_same, duck
-from wakeline.operators import features, quality
+from wakeline.operators import features, fleets, plausibility, quality
 from wakeline.plans import quality as plans
 from wakeline.plans import rollups
+from wakeline.sources.tables import read_positions
 
 CASES = [
     (plans.duplicate_reports, quality.DUPLICATE_REPORTS_SQL),
@@ -23,6 +24,8 @@ CASES = [
     (plans.single_report_days, quality.SINGLE_REPORT_DAYS_SQL),
     (plans.top_vessels_by_reports, quality.TOP_VESSELS_BY_REPORTS_SQL),
     (plans.gear_summary, quality.GEAR_SUMMARY_SQL),
+    (plans.implausible_vessel_days, plausibility.IMPLAUSIBLE_VESSEL_DAYS_SQL),
+    (plans.gear_feature_profile, fleets.GEAR_FEATURE_PROFILE_SQL),
 ]
 
 
@@ -107,3 +110,45 @@ def test_fingerprint_repeats_follow_row_equality(spark):
     r = quality.position_quality_report(df).first()
     assert r["rows"] == 8 and r["repeated_rows"] == 3
     assert r["repeated_rows"] == 8 - df.distinct().count()
+
+
+def test_implausible_days_by_hand(spark):
+    # made-up reports for the test: mmsi, timestamp, speed, distance_from_shore, lat, lon
+    rows = [
+        (1, 0, 10.0, 5.0e4, 5.0, 5.0),
+        (1, 60, 102.3, 5.0e4, 5.0, 5.0),  # not-available code, not a speed
+        (1, 120, 30.0, 5.0e4, 5.0, 5.0),
+        (2, 0, 8.0, 5.0e4, 10.0, 5.0),
+        (2, 3600, 8.0, 5.0e4, 20.0, 5.0),  # ten degrees north within an hour
+        (3, 0, 8.0, 5.0e4, 0.0, 0.0),
+        (3, 10, 8.0, 5.0e4, 40.0, 5.0),  # the (0, 0) report does not make a jump
+        (4, 0, 8.0, 3.0e6, 5.0, 5.0),
+        (5, 0, float("nan"), float("nan"), float("nan"), 5.0),
+        (5, 86400 * 3, 12.0, 5.0e4, 5.0, 5.0),
+        (None, 0, 50.0, 5.0e4, 5.0, 5.0),
+        (6, None, 50.0, 5.0e4, 5.0, 5.0),
+    ]
+    schema = "mmsi long, timestamp long, speed double, distance_from_shore double, lat double, lon double"
+    got = plausibility.implausible_vessel_days(spark.createDataFrame(rows, schema))
+    out = {r["mmsi"]: r for r in got.collect()}
+    assert sorted(out) == [1, 2, 3, 4]
+    assert list(out[1]["reasons"]) == ["fast"] and out[1]["fast_reports"] == 1
+    assert list(out[2]["reasons"]) == ["position_jump"]
+    assert math.isclose(out[2]["lat_span_degrees"], 10.0)
+    assert math.isclose(out[2]["reachable_degrees"], 1.5)
+    assert list(out[3]["reasons"]) == ["zero_position"] and out[3]["lat_span_degrees"] == 0.0
+    assert list(out[4]["reasons"]) == ["far_offshore"]
+
+
+def test_gear_profile_counts_every_vessel_day(spark):
+    base = data_dir("sf0.01")
+    prof = plans.gear_feature_profile(spark, base)
+    days = fleets.gear_vessel_days(read_positions(spark, base))
+    per_gear = {r["gear"]: r["count"] for r in days.groupBy("gear").count().collect()}
+    rows = prof.collect()
+    assert len(rows) == 18 * len(per_gear)
+    for r in rows:
+        assert r["vessel_days"] == per_gear[r["gear"]]
+        assert r["values"] <= r["vessel_days"]
+        if r["values"]:
+            assert r["min"] <= r["mean"] + 1e-9 and r["mean"] <= r["max"] + 1e-9

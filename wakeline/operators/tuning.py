@@ -24,11 +24,14 @@ def tune_forest(
 ) -> DataFrame:
     """One row per (trees, samples, k): threshold, confusion counts, precision, recall, F1.
 
-    Each forest scores every vessel-day once (materialized); the score
-    moments give every threshold, and all thresholds are evaluated in one
-    aggregate over the reviewed vessel-days, with the k values exploded from
-    a small literal array. ``rank`` orders settings by F1, then accuracy.
+    The vectors are computed once and stored (every forest's sampling and
+    scoring passes read them, so the rollup behind them runs once, not once
+    per pass). Each forest scores every vessel-day once (materialized); the
+    score moments give every threshold, and all thresholds are evaluated in
+    one aggregate over the reviewed vessel-days, with the k values exploded
+    from a small literal array. ``rank`` orders settings by F1, then accuracy.
     """
+    vectors = materialize(vectors.select("mmsi", "date_float_ts", "features"))
     truth = consensus.select("mmsi", F.col("day").alias("_day"), F.col("is_anomaly").alias("_truth"))
     results = None
     for t in trees:

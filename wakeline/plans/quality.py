@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators import features, quality, tracks
+from wakeline.operators import features, fleets, plausibility, quality, tracks
 from wakeline.sources.tables import read_positions, read_table
 
 
@@ -78,3 +78,13 @@ def gear_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def vessel_track_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per vessel and UTC day: reports, longest reporting gap, gaps over an hour, dark hours."""
     return tracks.vessel_track_gaps(read_positions(spark, base_dir))
+
+
+def implausible_vessel_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vessel-days breaking a physical rule (speed, distance from shore, (0, 0), track jump)."""
+    return plausibility.implausible_vessel_days(read_positions(spark, base_dir))
+
+
+def gear_feature_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per gear type and model feature: count, mean, spread and range over its vessel-days."""
+    return fleets.gear_feature_profile(read_positions(spark, base_dir))
