@@ -140,8 +140,11 @@ class RandomCutForest(Estimator, _ForestParams, MLWritable):
         if not keys:
             keys = [feats]
         cols = list(dict.fromkeys([*keys, feats]))
-        samples = _tree_samples(data.select(*cols), keys, feats, n_trees, m, seed)
-        nodes = _grow(samples, keys, feats, seed).toArrow().to_pandas()
+        samples, pool = _tree_samples(data.select(*cols), keys, feats, n_trees, m, seed)
+        try:
+            nodes = _grow(samples, keys, feats, seed).toArrow().to_pandas()
+        finally:
+            pool.unpersist()
         model = RandomCutForestModel(nodes, means=means, stds=stds)
         model._resetUid(self.uid)
         model._set(
@@ -191,13 +194,14 @@ def _pool(df: DataFrame, keys: list[str], size: int, seed: int) -> DataFrame:
     return hashed.where(F.col("_u") < F.lit(2.0**-k_best)).orderBy(*order).limit(size)
 
 
-def _tree_samples(df, keys, feats, n_trees, m, seed) -> DataFrame:
-    """Each tree's ``m`` rows: (tree_id, _rn, features).
+def _tree_samples(df, keys, feats, n_trees, m, seed) -> tuple[DataFrame, DataFrame]:
+    """Each tree's ``m`` rows: (tree_id, _rn, features), and the cached numbered pool.
 
     Pool rows are numbered once in hash order (a window over at most
     ``n_trees * m`` rows). The per-tree draw then ranks only small
     ``(tree_id, _idx)`` pairs, and the features are attached by a broadcast
-    of the pool, whose size is fixed by the forest's parameters.
+    of the pool, whose size is fixed by the forest's parameters. The caller
+    releases the cached pool once the trees are grown.
     """
     pool = _pool(df, keys, n_trees * m, seed)
     order = [F.col("_u")] + [F.col(k).asc_nulls_first() for k in keys]
@@ -208,7 +212,8 @@ def _tree_samples(df, keys, feats, n_trees, m, seed) -> DataFrame:
     ).withColumn("_h", unit_hash(seed, F.col("tree_id"), F.col("_idx")))
     w = Window.partitionBy("tree_id").orderBy("_h", "_idx")
     picks = trees.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= m)
-    return picks.join(F.broadcast(indexed), "_idx").select("tree_id", "_rn", feats)
+    samples = picks.join(F.broadcast(indexed), "_idx").select("tree_id", "_rn", feats)
+    return samples, indexed
 
 
 def _grow(samples: DataFrame, keys, feats, seed) -> DataFrame:

@@ -44,6 +44,12 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def mkdirs(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` and its missing parents."""
+    fs, p = _fs_path(spark, folder)
+    fs.mkdirs(p)
+
+
 def delete(spark: SparkSession, path: str, recursive: bool = True) -> None:
     """Delete a path this library created itself."""
     fs, p = _fs_path(spark, path)
