@@ -111,7 +111,7 @@ class PackedForest:
         self.box_max = np.vstack(nodes["box_max"].map(np.asarray).to_list()).astype(np.float64)
         self.side_sum = _row_sum(self.box_max - self.box_min)
 
-    def score(self, x: np.ndarray, chunk: int = 2048) -> np.ndarray:
+    def score(self, x: np.ndarray, chunk: int = 1024) -> np.ndarray:
         """Mean expected displacement over the trees for each row of ``x`` (n x d)."""
         out = np.empty(len(x), dtype=np.float64)
         for start in range(0, len(x), chunk):
@@ -129,17 +129,19 @@ class PackedForest:
         active = np.arange(b * t)
         while active.size:
             nd = cur[active]
-            xr = x[row[active]]
-            sr = slack[row[active]]
+            ra = row[active]
+            xr = x[ra]
+            # distance outside the box per side: a point is never both below
+            # and above one side, so the larger signed gap minus the slack,
+            # clipped at 0, is exactly the sum of the two clipped gaps
+            out = self.box_min[nd]
+            out -= xr
+            np.subtract(xr, self.box_max[nd], out=xr)
+            np.maximum(out, xr, out=out)
+            out -= slack[ra]
+            np.maximum(out, 0.0, out=out)
             base = self.side_sum[nd]
-            below = self.box_min[nd] - xr
-            below -= sr
-            np.maximum(below, 0.0, out=below)
-            above = xr - self.box_max[nd]
-            above -= sr
-            np.maximum(above, 0.0, out=above)
-            below += above
-            ext = base + _row_sum(below)
+            ext = base + _row_sum(out)
             with np.errstate(divide="ignore", invalid="ignore"):
                 p = np.where(ext > 0.0, 1.0 - base / ext, 0.0)
             r = reach[active]
@@ -153,7 +155,7 @@ class PackedForest:
             inner = ~leaf
             act = active[inner]
             ndi = nd[inner]
-            go_left = xr[inner, self.dim[ndi]] <= self.cut[ndi]
+            go_left = x[ra[inner], self.dim[ndi]] <= self.cut[ndi]
             child = np.where(go_left, self.left[ndi], self.right[ndi])
             sib = np.where(go_left, self.right[ndi], self.left[ndi])
             best[act] = np.maximum(bst[inner], self.n[sib] / (self.n[child] + 1.0))
