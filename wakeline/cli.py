@@ -25,6 +25,12 @@ def _parser() -> argparse.ArgumentParser:
     f = sub.add_parser("features", help="publish the daily feature table from raw CSV files")
     f.add_argument("--input", required=True)
     f.add_argument("--output", required=True)
+    f.add_argument(
+        "--part-files",
+        action="store_true",
+        help="publish the table as parallel part files under the same name, "
+        "for daily tables too large for one writing task",
+    )
 
     t = sub.add_parser("train", help="train and save a Random Cut Forest")
     t.add_argument("--features", required=True)
@@ -68,7 +74,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"wakeline-{args.command}").getOrCreate()
     if args.command == "features":
-        jobs.daily_feature_job(spark, args.input, args.output)
+        jobs.daily_feature_job(spark, args.input, args.output, single_file=not args.part_files)
     elif args.command == "train":
         jobs.train_model_job(
             spark, args.features, args.models, args.trees, args.samples, args.seed, args.standardize
