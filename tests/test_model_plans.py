@@ -76,3 +76,61 @@ def test_daily_flag_rate_adds_up(spark, scored):
     total = rate.agg(F.sum("vessel_days"), F.sum("flagged")).first()
     assert total[0] == scored.where("date_float_ts is not null").count()
     assert total[1] == scored.where("date_float_ts is not null and is_anomaly").count()
+
+
+def _scored_pandas(spark):
+    return model.batch_score_job(spark, data_dir("sf0.01")).toPandas()
+
+
+def test_anomalous_vessels_match_brute_force(spark):
+    d = data_dir("sf0.01")
+    rows = _scored_pandas(spark)
+    flagged = rows[rows["is_anomaly"] & rows["mmsi"].notna()]
+    want = {
+        int(m): (len(g), g["anomaly_score"].max(), g["date_float_ts"].min())
+        for m, g in flagged.groupby("mmsi")
+    }
+    got = {r["mmsi"]: (r["flagged_days"], r["max_score"], r["first_flagged"])
+           for r in model.anomalous_vessels(spark, d).collect()}
+    assert set(got) == set(want) and len(got) > 0
+    threshold = rows.loc[rows["is_anomaly"], "anomaly_score"].min()
+    for m, (n, top, first) in want.items():
+        assert got[m][0] == n
+        assert got[m][1] == pytest.approx(top, rel=1e-12)
+        assert got[m][2] == pytest.approx(first)
+        assert got[m][1] >= threshold
+    assert sum(v[0] for v in got.values()) == len(flagged)
+
+
+def test_vessel_anomaly_summary_matches_brute_force(spark):
+    d = data_dir("sf0.01")
+    rows = _scored_pandas(spark)
+    dated = rows[rows["mmsi"].notna() & rows["date_float_ts"].notna()]
+    got = {r["mmsi"]: r for r in model.vessel_anomaly_summary(spark, d).collect()}
+    assert set(got) == {int(m) for m in dated["mmsi"].unique()}
+    for m, g in dated.groupby("mmsi"):
+        r = got[int(m)]
+        assert r["days"] == len(g)
+        assert r["flagged_days"] == int(g["is_anomaly"].sum())
+        assert r["mean_score"] == pytest.approx(g["anomaly_score"].mean(), rel=1e-9)
+        top = g["anomaly_score"].max()
+        assert r["max_score"] == pytest.approx(top, rel=1e-12)
+        assert r["worst_day"] == pytest.approx(g.loc[g["anomaly_score"] == top, "date_float_ts"].min())
+    daily = rollups.vessel_day_features(spark, d).where("mmsi IS NOT NULL AND date_float_ts IS NOT NULL")
+    per_vessel = {r["mmsi"]: r["count"] for r in daily.groupBy("mmsi").count().collect()}
+    assert {m: r["days"] for m, r in got.items()} == per_vessel
+
+
+def test_tuning_grid_is_consistent(spark):
+    d = data_dir("sf0.01")
+    got = model.tune_forest_parameters(spark, d).toPandas()
+    assert len(got) == 2 * 2 * 5
+    assert sorted(got["rank"]) == list(range(1, len(got) + 1))
+    reviewed = model.labelled_vessel_days(spark, d).where("is_anomaly IS NOT NULL").count()
+    assert ((got["tp"] + got["fp"] + got["fn"] + got["tn"]) == reviewed).all()
+    best = got.loc[got["rank"] == 1].iloc[0]
+    assert best["f1"] == got["f1"].max()
+    for _, g in got.groupby(["num_trees", "samples_per_tree"]):
+        g = g.sort_values("k")
+        assert g["threshold"].is_monotonic_increasing
+        assert g["tp"].is_monotonic_decreasing and g["fp"].is_monotonic_decreasing
