@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from oracle import assert_same
-from wakeline.operators import features, profile, quality
+from wakeline.operators import features, plausibility, profile, quality
 from wakeline.sources.tables import read_table
 from wakeline.streaming import jobs as stream
 from wakeline.streaming import position_files as stream_files
@@ -41,6 +41,8 @@ CASES = [
     (stream.stream_daily_totals, stream.read_daily_totals, quality.DAILY_TOTALS_SQL),
     (stream.stream_vessel_cell_summary, stream.read_vessel_cell_summary, features.VESSEL_CELL_SUMMARY_SQL),
     (stream.stream_quality_monitor, stream.read_quality_monitor, quality.DAILY_QUALITY_MONITOR_SQL),
+    (stream.stream_implausible_vessel_days, stream.read_implausible_vessel_days,
+     plausibility.IMPLAUSIBLE_VESSEL_DAYS_SQL),
 ]
 
 
@@ -128,3 +130,28 @@ def test_stream_flags_and_request_scores_equal_batch(spark, scratch):
     bad = sorted((r[0], r[1] or 0, r[2]) for r in stream.read_rejected_requests(spark, rout).collect())
     want_bad = sorted((r[0], r[1] or 0, r[2]) for r in model.rejected_score_requests(spark, d).collect())
     assert bad == want_bad
+
+
+def test_screen_drops_a_day_that_stops_jumping(spark, scratch):
+    from wakeline.schema import POSITION_SCHEMA
+
+    names = POSITION_SCHEMA.fieldNames()
+
+    def report(t, lat):
+        # made-up report for the test: only time and latitude vary
+        values = {"mmsi": 7, "timestamp": t, "distance_from_shore": 1.0e4,
+                  "distance_from_port": 2.0e4, "speed": 8.0, "course": 90.0,
+                  "lat": lat, "lon": 5.0, "is_fishing": 0.0}
+        return tuple(values.get(n) for n in names)
+
+    src = os.path.join(scratch, "src")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    first = [report(0, 10.0), report(3600, 20.0)]
+    spark.createDataFrame(first, POSITION_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "a"))
+    stream.stream_implausible_vessel_days(spark, os.path.join(src, "*"), out, ckpt)
+    got = stream.read_implausible_vessel_days(spark, out).collect()
+    assert [list(r["reasons"]) for r in got] == [["position_jump"]]
+    later = [report(72000, 15.0)]
+    spark.createDataFrame(later, POSITION_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "b"))
+    stream.stream_implausible_vessel_days(spark, os.path.join(src, "*"), out, ckpt)
+    assert stream.read_implausible_vessel_days(spark, out).count() == 0

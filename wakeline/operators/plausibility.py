@@ -39,6 +39,23 @@ REASONS = ("fast", "far_offshore", "zero_position", "position_jump")
 def implausible_vessel_days(positions: DataFrame) -> DataFrame:
     """Vessel-days breaking at least one physical rule, with the reports behind each rule.
 
+    See :func:`vessel_day_rules` for the columns.
+    """
+    return only_implausible(vessel_day_rules(positions))
+
+
+def only_implausible(rules: DataFrame) -> DataFrame:
+    """The vessel-days of a :func:`vessel_day_rules` table that break a rule."""
+    return rules.where(F.size("reasons") > 0)
+
+
+def vessel_day_rules(positions: DataFrame) -> DataFrame:
+    """Every vessel-day with its rule counts and the rules it breaks (possibly none).
+
+    A day can stop breaking the jump rule when later reports widen its time
+    span, so a continuously maintained screen keeps every vessel-day and
+    filters on read.
+
     ``fast_reports`` counts speeds above ``FAST_KNOTS`` (the AIS
     not-available code 102.3 is not a speed and is not counted);
     ``far_offshore_reports`` distances from shore above ``FAR_FROM_SHORE_M``;
@@ -92,7 +109,7 @@ def implausible_vessel_days(positions: DataFrame) -> DataFrame:
         F.array(*[F.when(c, F.lit(name)) for c, name in zip(broken, REASONS)]),
         lambda x: x.isNotNull(),
     )
-    return out.withColumn("reasons", reasons).where(F.size("reasons") > 0)
+    return out.withColumn("reasons", reasons)
 
 
 IMPLAUSIBLE_VESSEL_DAYS_SQL = f"""

@@ -75,6 +75,12 @@ def stream_score_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream.read_scored_requests(spark, out)
 
 
+def stream_implausible_vessel_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ckpt = _dirs(spark, "rules")
+    stream.stream_implausible_vessel_days(spark, base_dir, out, ckpt, glob="positions.parquet")
+    return stream.read_implausible_vessel_days(spark, out)
+
+
 def stream_read_position_files(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "position-files")
     stream_files.stream_read_position_files(spark, base_dir, out, ckpt, glob="position_lines.parquet")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.columns import count_where, event_time, utc_date
-from wakeline.operators import anomalies, features, quality, requests
+from wakeline.operators import anomalies, features, plausibility, quality, requests
 from wakeline.schema import DAILY_COLUMNS, POSITION_SCHEMA
 from wakeline.sources import fs
 from wakeline.streaming.sinks import AppendLog, KeyedChangeLog
@@ -225,6 +225,30 @@ def read_quality_monitor(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+def stream_implausible_vessel_days(
+    spark, input_dir, output_dir, checkpoint_dir, glob=None, max_files_per_trigger=None,
+    available_now=True,
+) -> StreamingQuery:
+    """Keep the physical-rule screen of every vessel-day up to date as reports arrive.
+
+    Every updated vessel-day is logged with its (possibly empty) list of
+    broken rules, so a day that stops looking like a jump once later
+    reports widen its time span drops out of the screen on read.
+    """
+    rules = plausibility.vessel_day_rules(position_stream(spark, input_dir, glob, max_files_per_trigger))
+    sink = KeyedChangeLog(output_dir, ["mmsi", "date"])
+    return _start(rules, sink.write, checkpoint_dir, "update", available_now, "vessel_day_rules")
+
+
+def read_implausible_vessel_days(spark: SparkSession, output_dir: str) -> DataFrame:
+    rules = KeyedChangeLog(output_dir, ["mmsi", "date"]).read(spark)
+    return plausibility.only_implausible(rules).select(
+        "mmsi", "date", "reports", "fast_reports", "far_offshore_reports",
+        "zero_position_reports", "lat_span_degrees", "reachable_degrees", "position_jump",
+        "reasons",
+    )
+
+
 # Real-time flags -------------------------------------------------------------
 
 
