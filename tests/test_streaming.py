@@ -155,3 +155,28 @@ def test_screen_drops_a_day_that_stops_jumping(spark, scratch):
     spark.createDataFrame(later, POSITION_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "b"))
     stream.stream_implausible_vessel_days(spark, os.path.join(src, "*"), out, ckpt)
     assert stream.read_implausible_vessel_days(spark, out).count() == 0
+
+
+def test_bounded_request_state_on_a_time_ordered_feed(spark, scratch):
+    from wakeline.plans import jobs, model
+
+    d = data_dir("sf0.01")
+    _, model_dir = model.trained_forest(spark, d)
+    forest = jobs.load_model(model_dir)
+    # the table's rows are in arrival order: feed consecutive ranges of them
+    df = read_table(spark, d, "score_requests").coalesce(1)
+    ranked = df.withColumn("_n", F.monotonically_increasing_id())
+    total = ranked.count()
+    src = os.path.join(scratch, "src")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for i in range(3):
+        part = ranked.where((F.col("_n") >= total * i // 3) & (F.col("_n") < total * (i + 1) // 3))
+        part.drop("_n").coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+        stream.stream_score_requests(
+            spark, os.path.join(src, "*"), out, ckpt, forest, max_files_per_trigger=1,
+            horizon=stream.REQUEST_HORIZON,
+        )
+    got = sorted(tuple(r) for r in stream.read_scored_requests(spark, out).collect())
+    want = sorted(tuple(r) for r in model.score_parsed_requests(spark, d).collect())
+    assert [g[:2] for g in got] == [w[:2] for w in want]
+    assert all(g[2] == w[2] for g, w in zip(got, want))

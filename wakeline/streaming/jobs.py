@@ -284,21 +284,99 @@ def read_flagged_vessel_days(spark: SparkSession, output_dir: str) -> DataFrame:
 REQUEST_SCHEMA = "request_id BIGINT, received_at TIMESTAMP, content_type STRING, body STRING"
 
 
+# A state horizon suited to request feeds that arrive in time order: copies
+# come seconds apart and late requests at most a couple of days late, so a
+# week gives the same first arrivals as keeping every request id forever.
+REQUEST_HORIZON = "7 days"
+
+_EARLIEST_SCHEMA = "request_id BIGINT, _us BIGINT, content_type STRING, body STRING"
+_EARLIEST_STATE = "us BIGINT, content_type STRING, body STRING"
+
+
+def _horizon_ms(horizon: str) -> int:
+    number, unit = horizon.split()
+    seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+    return int(float(number) * seconds[unit.rstrip("s")] * 1000)
+
+
+def earliest_arrivals(requests_stream: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Each request id's earliest copy, emitted again whenever an earlier copy turns up.
+
+    Without a ``horizon`` (the default) every request id stays in state for
+    good, as a running min-by aggregate, so the result is the same however
+    the input is split into micro-batches, in any order.
+
+    With a ``horizon`` (such as ``REQUEST_HORIZON``) the state is bounded,
+    for long-running feeds that arrive roughly in time order: a stateful
+    Python function keeps each id's earliest copy until the event-time
+    watermark (latest ``received_at`` seen minus the horizon) passes that
+    copy plus the horizon, and emits an id only when its earliest copy
+    changes. Copies older than the watermark are dropped, so a copy that
+    arrives more than the horizon behind newer requests is never seen.
+    """
+    s = requests_stream
+    if horizon is None:
+        first = s.groupBy("request_id").agg(
+            F.min_by(F.struct("received_at", "content_type", "body"), F.col("received_at")).alias("_r")
+        )
+        return first.select("request_id", "_r.received_at", "_r.content_type", "_r.body")
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    keep_ms = _horizon_ms(horizon)
+
+    def keep_earliest(key, batches, state):
+        import pandas as pd
+
+        if state.hasTimedOut:
+            state.remove()
+            return
+        best = state.get if state.exists else None
+        changed = False
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            row = pdf.sort_values(["_us", "content_type", "body"], na_position="first").iloc[0]
+            cand = (int(row["_us"]), row["content_type"], row["body"])
+            if best is None or cand[0] < best[0]:
+                best, changed = cand, True
+        if best is None:
+            return
+        state.update(best)
+        state.setTimeoutTimestamp(max(best[0] // 1000 + keep_ms, state.getCurrentWatermarkMs() + 1))
+        if changed:
+            yield pd.DataFrame(
+                {"request_id": [key[0]], "_us": [best[0]], "content_type": [best[1]], "body": [best[2]]}
+            )
+
+    timed = s.where(F.col("received_at").isNotNull()).withWatermark("received_at", horizon)
+    out = timed.select("request_id", F.unix_micros("received_at").alias("_us"), "content_type", "body", "received_at")
+    first = out.groupBy("request_id").applyInPandasWithState(
+        keep_earliest,
+        _EARLIEST_SCHEMA,
+        _EARLIEST_STATE,
+        "update",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    return first.select(
+        "request_id", F.timestamp_micros("_us").alias("received_at"), "content_type", "body"
+    )
+
+
 def stream_score_requests(
     spark, input_dir, output_dir, checkpoint_dir, model, glob=None, max_files_per_trigger=None,
-    available_now=True,
+    available_now=True, horizon: str | None = None,
 ) -> StreamingQuery:
     """Score scoring requests as they arrive; JSON-lines results, rejects to a side output.
 
-    State keeps each request id's earliest arrival, so retries and repeats
-    add nothing; an earlier copy arriving late replaces the request's
-    records in a newer version. Each batch writes JSON lines under
-    ``results/`` and refusals under ``rejected/``.
+    State keeps each request id's earliest arrival (for good, or for
+    ``horizon`` after it; see :func:`earliest_arrivals`), so retries and
+    repeats add nothing;
+    an earlier copy arriving late replaces the request's records in a newer
+    version. Each batch writes JSON lines under ``results/`` and refusals
+    under ``rejected/``.
     """
     s = file_stream(spark, input_dir, REQUEST_SCHEMA, glob, max_files_per_trigger)
-    first = s.groupBy("request_id").agg(
-        F.min_by(F.struct("received_at", "content_type", "body"), F.col("received_at")).alias("_r")
-    ).select("request_id", "_r.received_at", "_r.content_type", "_r.body")
+    first = earliest_arrivals(s, horizon)
     score = model.score_column(spark, requests.zero_filled(F.col("features")))
     results = KeyedChangeLog(fs.join(output_dir, "results"), ["request_id"])
     rejected = KeyedChangeLog(fs.join(output_dir, "rejected"), ["request_id"])
