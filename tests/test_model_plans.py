@@ -134,3 +134,34 @@ def test_tuning_grid_is_consistent(spark):
         g = g.sort_values("k")
         assert g["threshold"].is_monotonic_increasing
         assert g["tp"].is_monotonic_decreasing and g["fp"].is_monotonic_decreasing
+
+
+def test_flagged_day_drivers_match_brute_force(spark):
+    import math
+
+    from wakeline.functions.columns import day_float_ts
+    from wakeline.operators import fleets
+    from wakeline.schema import FEATURES
+    from wakeline.sources.tables import read_positions
+
+    d = data_dir("sf0.01")
+    rows = _scored_pandas(spark)
+    flagged = rows[rows["is_anomaly"]]
+    days = fleets.gear_vessel_days(read_positions(spark, d)).withColumn(
+        "date_float_ts", day_float_ts("_day")).toPandas()
+    for c in FEATURES:
+        days[c] = days[c].astype("float64")
+    means, stds = days.groupby("gear")[FEATURES].mean(), days.groupby("gear")[FEATURES].std()
+    merged = flagged.merge(days, on=["mmsi", "date_float_ts"])
+    want = {}
+    for _, r in merged.iterrows():
+        zs = []
+        for i, c in enumerate(FEATURES):
+            sd, v = stds.loc[r["gear"], c], r[c]
+            if not (sd > 0) or v is None or math.isnan(v):
+                continue
+            zs.append((-abs((v - means.loc[r["gear"], c]) / sd), i, c))
+        want[(int(r["mmsi"]), float(r["date_float_ts"]), r["gear"])] = [c for _, _, c in sorted(zs)[:3]]
+    got = {(r["mmsi"], float(r["date_float_ts"]), r["gear"]): [x["feature"] for x in r["drivers"]]
+           for r in model.flagged_day_drivers(spark, d).collect()}
+    assert got == want and len(got) > 0

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import utc_day
+from wakeline.functions.columns import day_float_ts, utc_day
 from wakeline.operators.features import clean_measures, daily_measures
 from wakeline.schema import FEATURES
 
@@ -38,16 +38,10 @@ def gear_vessel_days(positions: DataFrame) -> DataFrame:
     )
 
 
-def gear_feature_profile(positions: DataFrame, features: list[str] | None = None) -> DataFrame:
-    """One row per (gear, feature): vessel-days, values present, mean, spread and range.
-
-    ``values`` counts the vessel-days where the feature is not missing (a
-    single-report day has no standard deviations); the mean, ``stddev``
-    (sample form, NULL under two values), ``min`` and ``max`` are over those
-    values. ``feature_no`` is the feature's position in the model's order.
-    """
-    names = list(features or FEATURES)
-    days = gear_vessel_days(positions)
+def gear_moments(days: DataFrame, names: list[str]) -> DataFrame:
+    """One row per gear: ``vessel_days`` and, for feature ``i`` of ``names``,
+    ``_n{i}`` values present, ``_m{i}`` mean, ``_s{i}`` sample stddev,
+    ``_lo{i}`` minimum and ``_hi{i}`` maximum over the gear's vessel-days."""
     aggs = [F.count("*").alias("vessel_days")]
     for i, name in enumerate(names):
         v = F.col(name).cast("double")
@@ -58,7 +52,71 @@ def gear_feature_profile(positions: DataFrame, features: list[str] | None = None
             F.min(v).alias(f"_lo{i}"),
             F.max(v).alias(f"_hi{i}"),
         ]
-    wide = days.groupBy("gear").agg(*aggs)
+    return days.groupBy("gear").agg(*aggs)
+
+
+def flagged_day_drivers(
+    flagged: DataFrame, positions: DataFrame, top: int = 3, features: list[str] | None = None
+) -> DataFrame:
+    """For each flagged vessel-day, the ``top`` features farthest from its fleet's mean.
+
+    ``flagged`` holds scored vessel-days (``mmsi``, ``date_float_ts``,
+    ``anomaly_score``, ``is_anomaly``). Each flagged day is matched to its
+    features per gear (a vessel-day seen under two gears appears under
+    each), and every feature is measured in sample standard deviations from
+    that gear's mean over all its vessel-days: ``z = (value - mean) /
+    stddev``. ``drivers`` lists the ``top`` features with the largest
+    ``|z|`` (ties by the model's feature order); features missing on the
+    day or without spread in the gear are left out. Days without a vessel
+    id or a date belong to no gear's vessel-days and are left out.
+
+    The per-gear moments are one row per gear type; the only large join is
+    flagged days against vessel-days on their key.
+    """
+    names = list(features or FEATURES)
+    days = gear_vessel_days(positions).withColumn("date_float_ts", day_float_ts("_day"))
+    moments = gear_moments(days, names)
+    hits = flagged.where(F.col("is_anomaly")).select("mmsi", "date_float_ts", "anomaly_score")
+    joined = hits.join(days, ["mmsi", "date_float_ts"], "inner").join(moments, "gear", "inner")
+    scored = []
+    for i, name in enumerate(names):
+        v, m, sd = F.col(name).cast("double"), F.col(f"_m{i}"), F.col(f"_s{i}")
+        z = F.when(sd > 0, (v - m) / sd)
+        scored.append(
+            F.struct(
+                (-F.abs(z)).alias("_order"),
+                F.lit(i).alias("_no"),
+                F.lit(name).alias("feature"),
+                v.alias("value"),
+                m.alias("gear_mean"),
+                z.alias("z"),
+            )
+        )
+    ranked = F.sort_array(F.filter(F.array(*scored), lambda s: s["z"].isNotNull()))
+    drivers = F.transform(
+        F.slice(ranked, 1, top),
+        lambda s: F.struct(
+            s["feature"].alias("feature"),
+            s["value"].alias("value"),
+            s["gear_mean"].alias("gear_mean"),
+            s["z"].alias("z"),
+        ),
+    )
+    return joined.select(
+        "mmsi", "date_float_ts", "gear", "anomaly_score", drivers.alias("drivers")
+    )
+
+
+def gear_feature_profile(positions: DataFrame, features: list[str] | None = None) -> DataFrame:
+    """One row per (gear, feature): vessel-days, values present, mean, spread and range.
+
+    ``values`` counts the vessel-days where the feature is not missing (a
+    single-report day has no standard deviations); the mean, ``stddev``
+    (sample form, NULL under two values), ``min`` and ``max`` are over those
+    values. ``feature_no`` is the feature's position in the model's order.
+    """
+    names = list(features or FEATURES)
+    wide = gear_moments(gear_vessel_days(positions), names)
     per_feature = F.array(
         *[
             F.struct(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wakeline.forest import RandomCutForest
 from wakeline.functions.lineage import materialize
-from wakeline.operators import anomalies, features, requests, tuning
+from wakeline.operators import anomalies, features, fleets, requests, tuning
 from wakeline.plans import jobs
 from wakeline.sources import fs, publish
 from wakeline.sources.tables import read_positions, read_table
@@ -84,6 +84,11 @@ def daily_flag_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return anomalies.daily_flag_rate(_scored(spark, base_dir), forest.threshold)
 
 
+def flagged_day_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each flagged vessel-day's three features farthest from its gear's mean."""
+    return fleets.flagged_day_drivers(_scored(spark, base_dir), read_positions(spark, base_dir))
+
+
 def review_label_consensus(spark: SparkSession, base_dir: str) -> DataFrame:
     """One settled verdict per reviewed vessel-day."""
     return anomalies.review_label_consensus(read_table(spark, base_dir, "review_labels"))
