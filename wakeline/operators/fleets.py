@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import day_float_ts, utc_day
+from wakeline.functions.lineage import materialize
 from wakeline.operators.features import clean_measures, daily_measures
 from wakeline.schema import FEATURES
 
@@ -70,11 +71,15 @@ def flagged_day_drivers(
     day or without spread in the gear are left out. Days without a vessel
     id or a date belong to no gear's vessel-days and are left out.
 
-    The per-gear moments are one row per gear type; the only large join is
+    The per-gear vessel-days are computed once and stored (the moments and
+    the join both read them, so the positions are aggregated once); the
+    per-gear moments are one row per gear type, and the only large join is
     flagged days against vessel-days on their key.
     """
     names = list(features or FEATURES)
-    days = gear_vessel_days(positions).withColumn("date_float_ts", day_float_ts("_day"))
+    days = materialize(
+        gear_vessel_days(positions).withColumn("date_float_ts", day_float_ts("_day"))
+    )
     moments = gear_moments(days, names)
     hits = flagged.where(F.col("is_anomaly")).select("mmsi", "date_float_ts", "anomaly_score")
     joined = hits.join(days, ["mmsi", "date_float_ts"], "inner").join(moments, "gear", "inner")
