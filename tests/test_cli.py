@@ -42,3 +42,19 @@ def test_features_train_score(spark, scratch):
     assert os.path.isdir(os.path.join(out, "anomalies"))
     daily = spark.read.option("header", "true").csv(os.path.join(agg, DAILY_DATA_FILE))
     assert daily.count() == 4
+
+
+def test_report_command_writes_parquet(spark, scratch):
+    import pytest
+
+    from conftest import data_dir
+    from wakeline.plans import quality
+
+    out = os.path.join(scratch, "daily_totals")
+    cli.main(["report", "--name", "quality.daily_totals", "--tables", data_dir("sf0.001"),
+              "--output", out])
+    got = spark.read.parquet(out)
+    want = quality.daily_totals(spark, data_dir("sf0.001"))
+    assert got.columns == want.columns and got.count() == want.count() > 0
+    with pytest.raises(SystemExit):
+        cli.report("sources.fs")

@@ -51,6 +51,12 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("--output", required=True)
     e.add_argument("--grid-size", type=float, default=1.0)
 
+    r = sub.add_parser("report", help="run one report over a folder of tables and save it as Parquet")
+    r.add_argument("--name", required=True,
+                   help="report as module.function of wakeline.plans, e.g. quality.daily_totals")
+    r.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
+    r.add_argument("--output", required=True)
+
     for name, text in (
         ("stream-features", "keep the daily feature table up to date"),
         ("stream-cells", "keep the vessel-cell rollup up to date"),
@@ -64,6 +70,22 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+REPORT_MODULES = ("rollups", "quality", "model", "ingest", "streams")
+
+
+def report(name: str):
+    """The report function ``module.function`` of ``wakeline.plans``, taking (spark, folder)."""
+    import importlib
+
+    module, _, func = name.partition(".")
+    if module not in REPORT_MODULES or not func or func.startswith("_"):
+        raise SystemExit(f"unknown report {name!r}; use one of {REPORT_MODULES} as module.function")
+    target = getattr(importlib.import_module(f"wakeline.plans.{module}"), func, None)
+    if not callable(target):
+        raise SystemExit(f"unknown report {name!r}")
+    return target
+
+
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s %(message)s")
@@ -84,6 +106,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "explore":
         positions = spark.read.parquet(args.positions)
         jobs.exploration_job(spark, positions, args.output, args.grid_size).show(truncate=False)
+    elif args.command == "report":
+        report(args.name)(spark, args.tables).write.mode("overwrite").parquet(args.output)
     else:
         run = {
             "stream-features": stream.stream_vessel_day_features,
