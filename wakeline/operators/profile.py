@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import grid_floor, safe_ratio, unit_hash, utc_date
+from wakeline.functions.lineage import materialize
 from wakeline.operators.features import (
     VESSEL_CELL_SUMMARY_SQL,
     VESSEL_DATE_SUMMARY_SQL,
@@ -166,7 +167,8 @@ def cap_rows(df: DataFrame, n: int = 1_000_000, seed: int = 42, buckets: int = 4
     2. keep rows whose hash is under a threshold expected to hold a few
        standard deviations more than ``n`` rows, collapsing identical rows
        into one row with a copy count (a partial aggregate, so a row repeated
-       millions of times costs one row per partition);
+       millions of times costs one row per partition), and storing those
+       survivors, so the input is scanned twice in all;
     3. a histogram of the survivors over ``buckets`` hash ranges (a bounded
        number of rows on the driver) finds the bucket where the count crosses
        ``n``; buckets below it are taken whole, and only that one bucket is
@@ -180,7 +182,9 @@ def cap_rows(df: DataFrame, n: int = 1_000_000, seed: int = 42, buckets: int = 4
     p = n / total
     threshold = min(1.0, (n + 8.0 * math.sqrt(n * (1 - p)) + 64.0) / total)
     while True:
-        grouped = (
+        # the survivors (a few more than n rows) are stored once, so the
+        # histogram and the final pick do not scan the whole input again
+        grouped = materialize(
             hashed.where(F.col("_u") < F.lit(threshold))
             .groupBy(*cols, "_u")
             .agg(F.count("*").alias("_copies"))
