@@ -1,6 +1,7 @@
 """Random Cut Forest as a ``pyspark.ml`` Estimator and Model.
 
-Fitting is three Spark steps:
+Fitting stores the input's keys and features once, then runs three Spark
+steps over the stored copy:
 
 1. **Pool.** Every row gets a seeded hash of its key columns; one distributed
    pass keeps the ``numTrees * numSamplesPerTree`` rows with the smallest
@@ -40,6 +41,7 @@ from pyspark.sql import types as T
 
 from wakeline.forest.trees import NODE_COLUMNS, NODE_SCHEMA, PackedForest, grow_tree
 from wakeline.functions.columns import unit_hash
+from wakeline.functions.lineage import materialize
 from wakeline.functions.lineage import spread as spread_rows
 from wakeline.session import ship_package
 
@@ -132,15 +134,17 @@ class RandomCutForest(Estimator, _ForestParams, MLWritable):
         if n_trees < 1 or m < 1:
             raise ValueError("numTrees and numSamplesPerTree must be positive")
         ship_package(dataset.sparkSession)
-        means = stds = None
-        data = dataset
-        if self.getOrDefault(self.standardize):
-            means, stds = _moments(dataset, feats)
-            data = dataset.withColumn(feats, standardized(feats, means, stds))
         if not keys:
             keys = [feats]
         cols = list(dict.fromkeys([*keys, feats]))
-        samples, pool = _tree_samples(data.select(*cols), keys, feats, n_trees, m, seed)
+        # the sampling passes (and the moments) all read the keys and
+        # features, so they are computed from the input once and stored
+        data = materialize(dataset.select(*cols))
+        means = stds = None
+        if self.getOrDefault(self.standardize):
+            means, stds = _moments(data, feats)
+            data = data.withColumn(feats, standardized(feats, means, stds))
+        samples, pool = _tree_samples(data, keys, feats, n_trees, m, seed)
         try:
             nodes = _grow(samples, keys, feats, seed).toArrow().to_pandas()
         finally:

@@ -119,7 +119,9 @@ def model_record(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_vessels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forest over the per-vessel rollup: each vessel's score and flag."""
-    vectors = anomalies.vessel_vectors(features.vessel_summary(read_positions(spark, base_dir)))
+    vectors = materialize(
+        anomalies.vessel_vectors(features.vessel_summary(read_positions(spark, base_dir)))
+    )
     model = RandomCutForest(keyCols=["mmsi"]).fit(vectors)
     scored = materialize(model.transform(vectors).select("mmsi", "anomaly_score"))
     return anomalies.flag_anomalies(scored)
