@@ -43,6 +43,24 @@ def test_features_train_score(spark, scratch):
     daily = spark.read.option("header", "true").csv(os.path.join(agg, DAILY_DATA_FILE))
     assert daily.count() == 4
 
+    # made-up scoring requests for the test: one valid record, one too short
+    import datetime
+
+    from wakeline.streaming import jobs as stream
+
+    rows = [
+        (1, datetime.datetime(2022, 1, 2), "text/csv", ",".join(["1.0"] * 18)),
+        (2, datetime.datetime(2022, 1, 2), "text/csv", "1.0,2.0"),
+    ]
+    req_dir = os.path.join(scratch, "requests")
+    spark.createDataFrame(rows, stream.REQUEST_SCHEMA).write.parquet(req_dir)
+    scores = os.path.join(scratch, "scores")
+    cli.main(["stream-requests", "--input", req_dir, "--models", models, "--output", scores,
+              "--checkpoint", os.path.join(scratch, "ckpt-req")])
+    got = stream.read_scored_requests(spark, scores).collect()
+    assert [(r["request_id"], r["record_no"]) for r in got] == [(1, 1)]
+    assert [r["request_id"] for r in stream.read_rejected_requests(spark, scores).collect()] == [2]
+
 
 def test_report_command_writes_parquet(spark, scratch):
     import pytest

@@ -5,6 +5,7 @@
     spark-submit wakeline/cli.py score --features s3://b/aggregated/ --models s3://b/models/ --output s3://b/out/
     spark-submit wakeline/cli.py explore --positions s3://b/positions/ --output s3://b/explore/
     spark-submit wakeline/cli.py stream-features --input s3://b/incoming/ --output s3://b/daily/ --checkpoint s3://b/ckpt/
+    spark-submit wakeline/cli.py stream-requests --input s3://b/requests/ --models s3://b/models/ --output s3://b/scores/ --checkpoint s3://b/ckpt-req/
 """
 
 from __future__ import annotations
@@ -67,6 +68,25 @@ def _parser() -> argparse.ArgumentParser:
         q.add_argument("--output", required=True)
         q.add_argument("--checkpoint", required=True)
         q.add_argument("--continuous", action="store_true", help="keep running")
+
+    for name, text, source in (
+        ("stream-flags", "flag vessel-days in real time with a saved forest",
+         "folder receiving Parquet position files"),
+        ("stream-requests", "score incoming scoring requests with a saved forest",
+         "folder receiving Parquet scoring-request files"),
+    ):
+        q = sub.add_parser(name, help=text)
+        q.add_argument("--input", required=True, help=source)
+        q.add_argument("--models", required=True, help="folder the train command saved to")
+        q.add_argument("--output", required=True)
+        q.add_argument("--checkpoint", required=True)
+        q.add_argument("--continuous", action="store_true", help="keep running")
+        if name == "stream-requests":
+            q.add_argument(
+                "--horizon",
+                help="bound request-id state to this long after each request's earliest copy, "
+                "e.g. '7 days'; only for feeds arriving in time order",
+            )
     return p
 
 
@@ -108,6 +128,20 @@ def main(argv: list[str] | None = None) -> None:
         jobs.exploration_job(spark, positions, args.output, args.grid_size).show(truncate=False)
     elif args.command == "report":
         report(args.name)(spark, args.tables).write.mode("overwrite").parquet(args.output)
+    elif args.command in ("stream-flags", "stream-requests"):
+        forest = jobs.load_model(args.models)
+        if args.command == "stream-flags":
+            q = stream.stream_flag_vessel_days(
+                spark, args.input, args.output, args.checkpoint, forest,
+                available_now=not args.continuous,
+            )
+        else:
+            q = stream.stream_score_requests(
+                spark, args.input, args.output, args.checkpoint, forest,
+                available_now=not args.continuous, horizon=args.horizon,
+            )
+        if args.continuous:
+            q.awaitTermination()
     else:
         run = {
             "stream-features": stream.stream_vessel_day_features,
