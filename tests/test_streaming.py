@@ -180,3 +180,32 @@ def test_bounded_request_state_on_a_time_ordered_feed(spark, scratch):
     want = sorted(tuple(r) for r in model.score_parsed_requests(spark, d).collect())
     assert [g[:2] for g in got] == [w[:2] for w in want]
     assert all(g[2] == w[2] for g, w in zip(got, want))
+
+
+def test_watermarked_days_close_once_and_drop_late_reports(spark, scratch):
+    from wakeline.schema import POSITION_SCHEMA
+
+    names = POSITION_SCHEMA.fieldNames()
+    day0 = 1640995200  # 2022-01-01 UTC
+
+    def report(mmsi, t):
+        # made-up report for the test: only vessel and time vary
+        values = {"mmsi": mmsi, "timestamp": t, "distance_from_shore": 1.0e4,
+                  "distance_from_port": 2.0e4, "speed": 8.0, "course": 90.0,
+                  "lat": 10.0, "lon": 5.0, "is_fishing": 0.0}
+        return tuple(values.get(n) for n in names)
+
+    src = os.path.join(scratch, "src")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    batches = [
+        [report(1, day0 + 100), report(1, day0 + 200), report(2, day0 + 300)],
+        [report(3, day0 + 3 * 86400 + 50)],  # moves the watermark past day 0
+        [report(1, day0 + 400)],  # too late: day 0 has closed
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, POSITION_SCHEMA).coalesce(1).write.parquet(
+            os.path.join(src, f"b{i}"))
+        stream.stream_vessel_day_features_watermarked(spark, os.path.join(src, "*"), out, ckpt)
+    got = [(r["mmsi"], r["date_float_ts"], r["position_count"])
+           for r in stream.read_closed_vessel_days(spark, out).collect()]
+    assert sorted(got) == [(1, float(day0), 2), (2, float(day0), 1)]
