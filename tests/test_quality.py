@@ -8,7 +8,7 @@ import pytest
 
 from conftest import data_dir
 from oracle import assert_same, duck
-from wakeline.operators import features, fleets, plausibility, quality
+from wakeline.operators import features, fleets, plausibility, quality, tracks
 from wakeline.plans import quality as plans
 from wakeline.plans import rollups
 from wakeline.sources.tables import read_positions
@@ -26,6 +26,7 @@ CASES = [
     (plans.gear_summary, quality.GEAR_SUMMARY_SQL),
     (plans.implausible_vessel_days, plausibility.IMPLAUSIBLE_VESSEL_DAYS_SQL),
     (plans.gear_feature_profile, fleets.GEAR_FEATURE_PROFILE_SQL),
+    (plans.fishing_effort_by_cell, tracks.FISHING_EFFORT_BY_CELL_SQL),
 ]
 
 
@@ -152,3 +153,27 @@ def test_gear_profile_counts_every_vessel_day(spark):
         assert r["values"] <= r["vessel_days"]
         if r["values"]:
             assert r["min"] <= r["mean"] + 1e-9 and r["mean"] <= r["max"] + 1e-9
+
+
+def test_fishing_effort_by_hand(spark):
+    # made-up reports for the test: mmsi, timestamp, lat, lon, is_fishing, gear
+    rows = [
+        (1, 0, 10.5, 20.5, 1.0, "trawlers"),  # 0.5 h fishing credited to (10, 20)
+        (1, 0, 10.5, 20.5, 1.0, "trawlers"),  # a repeat adds nothing
+        (1, 1800, 11.5, 20.5, 0.0, "trawlers"),  # 0.5 h not fishing
+        (1, 3600, 11.5, 20.5, 1.0, "trawlers"),  # starts a gap over two hours: unknown
+        (1, 3600 + 9000, 11.5, 20.5, 1.0, "trawlers"),  # 0.5 h fishing in (11, 20)
+        (1, 3600 + 9600, 0.0, 0.0, 1.0, "trawlers"),  # (0, 0) is not a position
+        (1, 3600 + 10800, 11.5, 20.5, -1.0, "trawlers"),  # no label; last of the day
+        (2, 100, 10.2, 20.2, 0.5, "trawlers"),  # 600 s fishing credited to (10, 20)
+        (2, 700, 10.3, 20.3, 0.5, "trawlers"),
+    ]
+    schema = "mmsi long, timestamp long, lat double, lon double, is_fishing double, gear string"
+    got = {(r["grid_lat"], r["grid_lon"]): r for r in
+           tracks.fishing_effort_by_cell(spark.createDataFrame(rows, schema)).collect()}
+    assert sorted(got) == [(10.0, 20.0), (11.0, 20.0)]
+    a, b = got[(10.0, 20.0)], got[(11.0, 20.0)]
+    assert math.isclose(a["fishing_hours"], 0.5 + 600 / 3600)
+    assert (a["fishing_vessels"], a["fishing_intervals"]) == (2, 2)
+    assert math.isclose(b["fishing_hours"], 0.5) and b["fishing_intervals"] == 1
+    assert str(a["month"]) == "1970-01-01"

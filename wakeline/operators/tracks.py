@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import count_where, day_date, utc_day
+from wakeline.functions.columns import count_where, day_date, grid_floor, nan_to_null, utc_day
 
 DARK_SECONDS = 3600
 
@@ -67,3 +67,85 @@ SELECT mmsi, CAST(DATE '1970-01-01' + CAST(day AS INTEGER) AS DATE) AS date,
   coalesce(sum(gap) FILTER (WHERE gap > 3600), 0) / 3600.0 AS dark_hours
 FROM g GROUP BY mmsi, day
 """
+
+
+# Longest silence in seconds still counted as time spent fishing; over a
+# longer gap the vessel's activity is unknown.
+EFFORT_GAP_SECONDS = 7200
+
+
+def fishing_effort_by_cell(
+    positions: DataFrame, grid_size: float = 1.0, max_gap: int = EFFORT_GAP_SECONDS
+) -> DataFrame:
+    """Fishing hours per map cell, gear and UTC month: where each fleet fishes.
+
+    Within each vessel and UTC day, located reports (non-null, non-NaN
+    position, not at (0, 0)) are ordered by time. The interval from one
+    report to the next counts as fishing time when the first report is
+    labelled fishing (``is_fishing`` above 0) and the interval is longer
+    than 0 and at most ``max_gap`` seconds; it is credited to the first
+    report's cell (south-west corner at ``grid_size`` degrees), gear and
+    month. Intervals never cross UTC midnight, so a vessel-day is the unit
+    of ordering. Only cells with fishing time are listed.
+
+    Reports are first collapsed to distinct (vessel, day, second, gear,
+    cell, label) points, spread over all those columns, so repeats cost
+    nothing and each ordered window holds at most one row per second and
+    point of a vessel-day, however skewed the input.
+    """
+    lat, lon = nan_to_null("lat"), nan_to_null("lon")
+    fishing = F.coalesce(nan_to_null("is_fishing") > F.lit(0.0), F.lit(False))
+    located = positions.where(
+        F.col("mmsi").isNotNull()
+        & F.col("timestamp").isNotNull()
+        & lat.isNotNull()
+        & lon.isNotNull()
+        & ~((lat == F.lit(0.0)) & (lon == F.lit(0.0)))
+    )
+    points = located.select(
+        "mmsi",
+        utc_day("timestamp").alias("_day"),
+        "timestamp",
+        "gear",
+        grid_floor("lat", grid_size).alias("grid_lat"),
+        grid_floor("lon", grid_size).alias("grid_lon"),
+        fishing.alias("_fishing"),
+    ).distinct()
+    w = Window.partitionBy("mmsi", "_day").orderBy(
+        "timestamp", "gear", "grid_lat", "grid_lon", "_fishing"
+    )
+    gaps = points.withColumn("_gap", F.lead("timestamp").over(w) - F.col("timestamp"))
+    counted = gaps.where(
+        F.col("_fishing") & (F.col("_gap") > F.lit(0)) & (F.col("_gap") <= F.lit(max_gap))
+    )
+    out = counted.groupBy(
+        "grid_lat", "grid_lon", "gear", F.trunc(day_date("_day"), "month").alias("month")
+    ).agg(
+        (F.sum("_gap").cast("double") / F.lit(3600.0)).alias("fishing_hours"),
+        F.count_distinct("mmsi").alias("fishing_vessels"),
+        F.count("*").alias("fishing_intervals"),
+    )
+    return out
+
+
+FISHING_EFFORT_BY_CELL_SQL = f"""
+WITH p AS (
+  SELECT mmsi, gear, timestamp, CAST(floor(timestamp / 86400) AS BIGINT) AS day,
+    CAST(floor(lat) AS DOUBLE) AS grid_lat, CAST(floor(lon) AS DOUBLE) AS grid_lon,
+    coalesce(CASE WHEN isnan(is_fishing) THEN NULL ELSE is_fishing END > 0, false) AS fishing
+  FROM positions
+  WHERE mmsi IS NOT NULL AND timestamp IS NOT NULL
+    AND lat IS NOT NULL AND NOT isnan(lat) AND lon IS NOT NULL AND NOT isnan(lon)
+    AND NOT (lat = 0 AND lon = 0)),
+d AS (SELECT DISTINCT * FROM p),
+g AS (
+  SELECT *, lead(timestamp) OVER (
+    PARTITION BY mmsi, day ORDER BY timestamp, gear, grid_lat, grid_lon, fishing) - timestamp AS gap
+  FROM d)
+SELECT grid_lat, grid_lon, gear,
+  CAST(date_trunc('month', DATE '1970-01-01' + CAST(day AS INTEGER)) AS DATE) AS month,
+  sum(gap) / 3600.0 AS fishing_hours, count(DISTINCT mmsi) AS fishing_vessels,
+  count(*) AS fishing_intervals
+FROM g WHERE fishing AND gap > 0 AND gap <= {EFFORT_GAP_SECONDS}
+GROUP BY ALL
+"""

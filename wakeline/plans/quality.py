@@ -88,3 +88,8 @@ def implausible_vessel_days(spark: SparkSession, base_dir: str) -> DataFrame:
 def gear_feature_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per gear type and model feature: count, mean, spread and range over its vessel-days."""
     return fleets.gear_feature_profile(read_positions(spark, base_dir))
+
+
+def fishing_effort_by_cell(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fishing hours, vessels and intervals per one-degree cell, gear and UTC month."""
+    return tracks.fishing_effort_by_cell(read_positions(spark, base_dir))
