@@ -167,13 +167,15 @@ def test_fishing_effort_by_hand(spark):
         (1, 3600 + 10800, 11.5, 20.5, -1.0, "trawlers"),  # no label; last of the day
         (2, 100, 10.2, 20.2, 0.5, "trawlers"),  # 600 s fishing credited to (10, 20)
         (2, 700, 10.3, 20.3, 0.5, "trawlers"),
+        (3, 86400 - 600, 10.5, 20.5, 1.0, "trawlers"),  # 900 s across midnight, (10, 20)
+        (3, 86400 + 300, 10.5, 20.5, 0.0, "trawlers"),
     ]
     schema = "mmsi long, timestamp long, lat double, lon double, is_fishing double, gear string"
     got = {(r["grid_lat"], r["grid_lon"]): r for r in
            tracks.fishing_effort_by_cell(spark.createDataFrame(rows, schema)).collect()}
     assert sorted(got) == [(10.0, 20.0), (11.0, 20.0)]
     a, b = got[(10.0, 20.0)], got[(11.0, 20.0)]
-    assert math.isclose(a["fishing_hours"], 0.5 + 600 / 3600)
-    assert (a["fishing_vessels"], a["fishing_intervals"]) == (2, 2)
+    assert math.isclose(a["fishing_hours"], 0.5 + 600 / 3600 + 900 / 3600)
+    assert (a["fishing_vessels"], a["fishing_intervals"]) == (3, 3)
     assert math.isclose(b["fishing_hours"], 0.5) and b["fishing_intervals"] == 1
     assert str(a["month"]) == "1970-01-01"

@@ -85,14 +85,21 @@ def fishing_effort_by_cell(
     labelled fishing (``is_fishing`` above 0) and the interval is longer
     than 0 and at most ``max_gap`` seconds; it is credited to the first
     report's cell (south-west corner at ``grid_size`` degrees), gear and
-    month. Intervals never cross UTC midnight, so a vessel-day is the unit
-    of ordering. Only cells with fishing time are listed.
+    month. The last point of a day runs on to the vessel's first located
+    report of the next day, so intervals across UTC midnight count (a later
+    next report is more than a day away and beyond any sensible
+    ``max_gap``). Only cells with fishing time are listed.
 
     Reports are first collapsed to distinct (vessel, day, second, gear,
     cell, label) points, spread over all those columns, so repeats cost
     nothing and each ordered window holds at most one row per second and
-    point of a vessel-day, however skewed the input.
+    point of a vessel-day, however skewed the input. The next day's first
+    report comes from a second, narrower read (ids, times and positions
+    only) aggregated to one row per vessel-day before its shuffle, and
+    joins the window's output on (vessel, day).
     """
+    if max_gap >= 86400:
+        raise ValueError("max_gap must be under a day")
     lat, lon = nan_to_null("lat"), nan_to_null("lon")
     fishing = F.coalesce(nan_to_null("is_fishing") > F.lit(0.0), F.lit(False))
     located = positions.where(
@@ -114,7 +121,16 @@ def fishing_effort_by_cell(
     w = Window.partitionBy("mmsi", "_day").orderBy(
         "timestamp", "gear", "grid_lat", "grid_lon", "_fishing"
     )
-    gaps = points.withColumn("_gap", F.lead("timestamp").over(w) - F.col("timestamp"))
+    # a day's last point runs on to the vessel's first report of the next day:
+    # a partial aggregate straight over the located reports' ids, times and
+    # positions, one row per vessel-day
+    next_first = points.groupBy("mmsi", (F.col("_day") - F.lit(1)).alias("_day")).agg(
+        F.min("timestamp").alias("_next_day")
+    )
+    ordered = points.withColumn("_next", F.lead("timestamp").over(w))
+    gaps = ordered.join(next_first, ["mmsi", "_day"], "left").withColumn(
+        "_gap", F.coalesce(F.col("_next"), F.col("_next_day")) - F.col("timestamp")
+    )
     counted = gaps.where(
         F.col("_fishing") & (F.col("_gap") > F.lit(0)) & (F.col("_gap") <= F.lit(max_gap))
     )
@@ -140,7 +156,7 @@ WITH p AS (
 d AS (SELECT DISTINCT * FROM p),
 g AS (
   SELECT *, lead(timestamp) OVER (
-    PARTITION BY mmsi, day ORDER BY timestamp, gear, grid_lat, grid_lon, fishing) - timestamp AS gap
+    PARTITION BY mmsi ORDER BY timestamp, gear, grid_lat, grid_lon, fishing) - timestamp AS gap
   FROM d)
 SELECT grid_lat, grid_lon, gear,
   CAST(date_trunc('month', DATE '1970-01-01' + CAST(day AS INTEGER)) AS DATE) AS month,
