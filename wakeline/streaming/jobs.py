@@ -235,7 +235,8 @@ def stream_implausible_vessel_days(
     broken rules, so a day that stops looking like a jump once later
     reports widen its time span drops out of the screen on read.
     """
-    rules = plausibility.vessel_day_rules(position_stream(spark, input_dir, glob, max_files_per_trigger))
+    reports = position_stream(spark, input_dir, glob, max_files_per_trigger)
+    rules = plausibility.vessel_day_rules(reports)
     sink = KeyedChangeLog(output_dir, ["mmsi", "date"])
     return _start(rules, sink.write, checkpoint_dir, "update", available_now, "vessel_day_rules")
 
@@ -349,7 +350,13 @@ def earliest_arrivals(requests_stream: DataFrame, horizon: str | None = None) ->
             )
 
     timed = s.where(F.col("received_at").isNotNull()).withWatermark("received_at", horizon)
-    out = timed.select("request_id", F.unix_micros("received_at").alias("_us"), "content_type", "body", "received_at")
+    out = timed.select(
+        "request_id",
+        F.unix_micros("received_at").alias("_us"),
+        "content_type",
+        "body",
+        "received_at",
+    )
     first = out.groupBy("request_id").applyInPandasWithState(
         keep_earliest,
         _EARLIEST_SCHEMA,
@@ -370,10 +377,9 @@ def stream_score_requests(
 
     State keeps each request id's earliest arrival (for good, or for
     ``horizon`` after it; see :func:`earliest_arrivals`), so retries and
-    repeats add nothing;
-    an earlier copy arriving late replaces the request's records in a newer
-    version. Each batch writes JSON lines under ``results/`` and refusals
-    under ``rejected/``.
+    repeats add nothing; an earlier copy arriving late replaces the
+    request's records in a newer version. Each batch writes JSON lines under
+    ``results/`` and refusals under ``rejected/``.
     """
     s = file_stream(spark, input_dir, REQUEST_SCHEMA, glob, max_files_per_trigger)
     first = earliest_arrivals(s, horizon)
