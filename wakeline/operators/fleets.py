@@ -10,6 +10,9 @@ Both steps are algebraic aggregates: the first shuffles partial rows on
 partition, so a vessel or gear holding a large share of all reports never
 lands in one task as separate rows. The wide per-gear result (a handful of
 rows) is turned into one row per (gear, feature) after aggregation.
+
+``flagged_day_drivers`` reads each flagged vessel-day against those
+per-gear moments, naming the features that set it furthest apart.
 """
 
 from __future__ import annotations
