@@ -165,3 +165,13 @@ def test_flagged_day_drivers_match_brute_force(spark):
     got = {(r["mmsi"], float(r["date_float_ts"]), r["gear"]): [x["feature"] for x in r["drivers"]]
            for r in model.flagged_day_drivers(spark, d).collect()}
     assert got == want and len(got) > 0
+
+
+def test_score_vessels_laws(spark):
+    d = data_dir("sf0.01")
+    got = model.score_vessels(spark, d).toPandas()
+    vessels = rollups.vessel_summary(spark, d).select("mmsi").distinct().count()
+    assert len(got) == vessels and got["mmsi"].is_unique and got["mmsi"].notna().all()
+    threshold = got["anomaly_score"].mean() + 3.0 * got["anomaly_score"].std()
+    assert ((got["anomaly_score"] > threshold) == got["is_anomaly"]).all()
+    assert got["is_anomaly"].any()
