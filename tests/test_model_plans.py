@@ -175,3 +175,13 @@ def test_score_vessels_laws(spark):
     threshold = got["anomaly_score"].mean() + 3.0 * got["anomaly_score"].std()
     assert ((got["anomaly_score"] > threshold) == got["is_anomaly"]).all()
     assert got["is_anomaly"].any()
+
+
+def test_evaluation_is_recorded_beside_the_forest(spark):
+    d = data_dir("sf0.01")
+    got = model.evaluate_flags(spark, d).first().asDict()
+    _, model_dir = model.trained_forest(spark, d)
+    recorded = json.loads(fs.read_text(spark, fs.join(model_dir, jobs.EVALUATION_FILE)))
+    assert recorded == got
+    assert got["tp"] + got["fn"] == got["labelled_positive"]
+    assert got["fp"] + got["tn"] == got["labelled_negative"]

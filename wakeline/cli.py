@@ -47,6 +47,13 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--output", required=True)
     s.add_argument("--k", type=float, default=3.0)
 
+    v = sub.add_parser("evaluate", help="compare flags with reviewers' verdicts; record beside the forest")
+    v.add_argument("--features", required=True)
+    v.add_argument("--models", required=True)
+    v.add_argument("--reviews", required=True, help="Parquet review verdicts")
+    v.add_argument("--output", required=True)
+    v.add_argument("--k", type=float, default=3.0)
+
     e = sub.add_parser("explore", help="compare groupings and write previews")
     e.add_argument("--positions", required=True, help="Parquet position reports")
     e.add_argument("--output", required=True)
@@ -123,6 +130,11 @@ def main(argv: list[str] | None = None) -> None:
         )
     elif args.command == "score":
         jobs.batch_score_job(spark, args.features, args.models, args.output, args.k)
+    elif args.command == "evaluate":
+        reviews = spark.read.parquet(args.reviews)
+        jobs.evaluate_model_job(
+            spark, args.features, args.models, reviews, args.output, args.k
+        ).show(truncate=False)
     elif args.command == "explore":
         positions = spark.read.parquet(args.positions)
         jobs.exploration_job(spark, positions, args.output, args.grid_size).show(truncate=False)

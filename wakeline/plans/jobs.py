@@ -130,6 +130,32 @@ def batch_score_job(
     return flagged
 
 
+EVALUATION_FILE = "evaluation.json"
+
+
+def evaluate_model_job(
+    spark: SparkSession,
+    features_dir: str,
+    model_dir: str,
+    reviews: DataFrame,
+    output_dir: str,
+    k: float = 3.0,
+) -> DataFrame:
+    """Score the published vessel-days, compare the flags with reviewers' verdicts, record it.
+
+    Reviews are settled to one verdict per vessel-day (the latest non-null
+    review wins); the one-row result (confusion counts, accuracy,
+    precision, recall, F1) is written as ``evaluation.json`` beside the
+    saved forest and returned.
+    """
+    flagged = batch_score_job(spark, features_dir, model_dir, output_dir, k)
+    result = anomalies.evaluate_flags(flagged, anomalies.review_label_consensus(reviews))
+    row = result.first()
+    fs.write_text(spark, fs.join(model_dir, EVALUATION_FILE), json.dumps(row.asDict(), indent=2))
+    log.info("evaluated the forest in %s against reviewers: %s", model_dir, row.asDict())
+    return spark.createDataFrame([row], result.schema)
+
+
 def exploration_job(
     spark: SparkSession,
     positions: DataFrame,

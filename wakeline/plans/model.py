@@ -101,8 +101,11 @@ def labelled_vessel_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def evaluate_flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Agreement of the flags with reviewers' verdicts."""
-    return anomalies.evaluate_flags(_scored(spark, base_dir), review_label_consensus(spark, base_dir))
+    """Agreement of the flags with reviewers' verdicts, also recorded beside the forest."""
+    features_dir, model_dir = trained_forest(spark, base_dir)
+    reviews = read_table(spark, base_dir, "review_labels")
+    out = fs.work_dir(spark, "scores")
+    return jobs.evaluate_model_job(spark, features_dir, model_dir, reviews, out)
 
 
 def resolve_feature_columns(spark: SparkSession, base_dir: str) -> DataFrame:
