@@ -62,7 +62,9 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataF
     Windows of a text that share a MinHash band with a window of a notice
     retrieve it; it counts if the text holds at least :data:`MIN_CONTAINMENT`
     of its word shingles. ``start`` is the place of the first of them among the
-    text's words. All steps work on one row, so nothing is shuffled. Null and
+    text's words. All steps work on one row, so nothing is shuffled; exploding
+    the retrieved notices, not a filter, drops the texts without any, because a
+    filter would be pushed below the shingles and compute them again. Null and
     empty texts hold no notice; repeated rows give repeated results.
     """
     table = docs.sparkSession.createDataFrame(list(notices.items()), "license string, text string")
@@ -83,7 +85,6 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataF
     hit = (
         _with_shingles(docs.select("doc_id", "text"))
         .select("doc_id", "_shingles", F.array_intersect(_bands(F.col("_shingles"), WINDOW_SHINGLES), every_band).alias("met"))
-        .where(F.size("met") > 0)
         .withColumn("notice", F.explode(F.filter(templates, lambda t: F.arrays_overlap(t["bands"], F.col("met")))))
         .withColumn("common", F.array_intersect("notice.shingles", "_shingles"))
     )
