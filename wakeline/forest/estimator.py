@@ -258,21 +258,11 @@ class RandomCutForestModel(Model, _ForestParams, MLWritable, MLReadable):
 
     def _score_udf(self, spark: SparkSession):
         ship_package(spark)
-        packed = PackedForest(self.nodes)
-        try:
-            shared = spark.sparkContext.broadcast(packed)
-
-            def get():
-                return shared.value
-
-        except Exception:
-
-            def get():
-                return packed
+        shared = spark.sparkContext.broadcast(PackedForest(self.nodes))
 
         @F.pandas_udf(T.DoubleType())
         def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            forest = get()
+            forest = shared.value
             for s in batches:
                 x = np.vstack([np.asarray(v, dtype=np.float64) for v in s]) if len(s) else None
                 if x is None:

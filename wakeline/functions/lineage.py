@@ -35,10 +35,12 @@ def spread(df: DataFrame, always: bool = False) -> DataFrame:
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
+    if always:
+        return df.repartition(max(target, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     try:
         current = df.rdd.getNumPartitions()
     except Exception:
         current = 0
-    if always or current < target:
+    if current < target:
         return df.repartition(max(current, target))
     return df

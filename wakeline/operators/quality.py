@@ -167,7 +167,7 @@ def daily_totals(positions: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_vessels(positions: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_daily_vessels(positions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: exact reports and approximate distinct vessels."""
     p = positions.where(F.col("timestamp").isNotNull())
     return p.groupBy(utc_date("timestamp").alias("date")).agg(
@@ -181,7 +181,7 @@ def _cell_rows(positions: DataFrame) -> DataFrame:
     ).select("mmsi", grid_floor("lat").alias("grid_lat"), grid_floor("lon").alias("grid_lon"))
 
 
-def approx_cell_activity(positions: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_cell_activity(positions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per one-degree cell: exact reports and approximate distinct vessels."""
     return (
         _cell_rows(positions)

@@ -165,9 +165,9 @@ def exploration_job(
     seed: int = 42,
 ) -> DataFrame:
     """Cap the input, compare the three groupings, and save five-row previews as CSV."""
-    used = materialize(profile.cap_rows(positions, cap, seed))
-    prof = profile.dataset_profile(used).first()
+    prof = profile.dataset_profile(positions).first()
     log.info("exploring %s rows from %s vessels", prof["rows"], prof["vessels"])
+    used = materialize(profile.cap_rows(positions, cap, seed))
     previews = {
         "sample_vessel_agg.csv": profile.preview(features.vessel_summary(used), ["mmsi"]),
         "sample_time_agg.csv": profile.preview(features.vessel_date_summary(used), ["mmsi", "date"]),

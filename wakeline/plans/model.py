@@ -3,7 +3,7 @@
 The forest is trained the way the training job does it: the daily table is
 published as CSV with its manifest under a fresh folder in the session's
 checkpoint storage, read back, and fitted. A trained forest is kept per
-folder and settings for the life of the Python process, so the reports that
+table version and settings for the life of the Python process, so the reports that
 share it train it once.
 """
 
@@ -17,7 +17,7 @@ from wakeline.functions.lineage import materialize
 from wakeline.operators import anomalies, features, fleets, requests, tuning
 from wakeline.plans import jobs
 from wakeline.sources import fs, publish
-from wakeline.sources.tables import read_positions, read_table
+from wakeline.sources.tables import read_positions, read_table, table_path
 
 _TRAINED: dict[tuple, tuple[str, str]] = {}
 
@@ -25,16 +25,17 @@ _TRAINED: dict[tuple, tuple[str, str]] = {}
 def trained_forest(spark: SparkSession, base_dir: str, standardize: bool = False) -> tuple[str, str]:
     """Publish the daily table of ``base_dir`` and train a forest on it.
 
-    Returns ``(features_dir, model_dir)``.
+    Returns ``(features_dir, model_dir)``. A changed positions table is trained on anew.
     """
-    key = (spark.sparkContext.applicationId, base_dir, standardize)
+    version = fs.versions(spark, table_path(base_dir, "positions"))
+    key = (spark.sparkContext.applicationId, base_dir, version, standardize)
     if key in _TRAINED and fs.exists(spark, fs.join(_TRAINED[key][1], jobs.FOREST_DIR)):
         return _TRAINED[key]
     root = fs.work_dir(spark, "model")
     features_dir = fs.join(root, "aggregated")
     model_dir = fs.join(root, "models")
     daily = features.vessel_day_features(read_positions(spark, base_dir))
-    publish.publish_features(daily, features_dir)
+    publish.publish_features(daily, features_dir, single_file=False)
     jobs.train_model_job(spark, features_dir, model_dir, standardize=standardize)
     _TRAINED[key] = (features_dir, model_dir)
     return _TRAINED[key]

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import features, profile
+from wakeline.sources import fs, publish
 from wakeline.sources.tables import read_positions
 
 
@@ -87,16 +88,22 @@ def capped_compare_groupings(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.capped_compare_groupings(read_positions(spark, base_dir))
 
 
+def _saved(preview: DataFrame, name: str) -> DataFrame:
+    """``preview``, also written as one CSV file in the session's checkpoint storage."""
+    publish.write_table(preview, fs.join(fs.work_dir(preview.sparkSession, "preview"), name), single_file=True)
+    return preview
+
+
 def preview_vessel_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five rows of the per-vessel rollup with the smallest vessel ids."""
-    return profile.preview_vessel_summary(read_positions(spark, base_dir))
+    return _saved(profile.preview_vessel_summary(read_positions(spark, base_dir)), "sample_vessel_agg.csv")
 
 
 def preview_vessel_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five rows of the vessel-date rollup with the smallest keys."""
-    return profile.preview_vessel_dates(read_positions(spark, base_dir))
+    return _saved(profile.preview_vessel_dates(read_positions(spark, base_dir)), "sample_time_agg.csv")
 
 
 def preview_vessel_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five rows of the one-degree vessel-cell rollup with the smallest keys."""
-    return profile.preview_vessel_cells(read_positions(spark, base_dir))
+    return _saved(profile.preview_vessel_cells(read_positions(spark, base_dir)), "sample_spatial_agg.csv")

@@ -44,6 +44,18 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def versions(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, size and modification time of the file ``path``, or of each file in that folder."""
+    fs, p = _fs_path(spark, path)
+    found = fs.listStatus(p)
+    return tuple(sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in found))
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def mkdirs(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its missing parents."""
     fs, p = _fs_path(spark, folder)

@@ -51,7 +51,7 @@ def split_fields(line: Column) -> Column:
 def gear_of(file_name: Column) -> Column:
     """Gear type from a file path: base name without ``.csv`` and a trailing ``_N``."""
     base = F.regexp_extract(file_name, r"([^/\\]*)$", 1)
-    stem = F.regexp_replace(base, r"(?i)\.csv$", "")
+    stem = F.regexp_replace(base, r"(?i)\.csv(\.gz)?$", "")
     return F.regexp_replace(stem, r"_[0-9]+$", "")
 
 
@@ -193,23 +193,23 @@ def quarantine_position_lines(position_lines: DataFrame) -> DataFrame:
 
 
 def _is_header_like(fields: Column) -> Column:
-    names = F.array(*[F.lit(n) for n in HEADER_NAMES])
-    return (F.size(fields) >= 2) & F.forall(fields, lambda f: F.array_contains(names, f))
+    return F.array_contains(fields, "mmsi") & F.array_contains(fields, "timestamp")
 
 
 def classify_csv_folder(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of every CSV file under ``paths``, classified as in :func:`classify_lines`.
 
     Lines are read as text with their file path; line numbers are not known
-    for raw files and are NULL. A file's header is the line made only of
-    position column names (a data line never is); repeats of it are skipped.
+    for raw files and are NULL. A file's header is its longest line that names the
+    vessel id and time columns (a data line never does), whatever other columns
+    it has; repeats of it are skipped and truncated repeats rejected.
     A missing path fails the read.
     """
     if isinstance(paths, str):
         paths = [paths]
     raw = (
         spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", "*.{csv,CSV,csv.gz,CSV.gz}")
         .text(paths)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
@@ -221,7 +221,7 @@ def classify_csv_folder(spark: SparkSession, paths: str | list[str]) -> DataFram
     headers = (
         raw.where(_is_header_like(split_fields(body)))
         .groupBy("file_name")
-        .agg(F.min(body).alias("_header"))
+        .agg(F.max_by(body, F.struct(F.size(split_fields(body)), body)).alias("_header"))
     )
     return classify_lines(raw, headers)
 
