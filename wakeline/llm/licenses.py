@@ -25,11 +25,11 @@ NOTICES = {
 }
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
-#: Shingles in a window, and windows start this many shingles apart: each run of five words lies whole in one.
-WINDOW_SHINGLES = 4
-#: One minimum per band. A window that shares one of its four shingles with a notice
-#: meets it in a band with a chance of 1 - (3/4) ** 20, over 99.6%; one that lies inside the notice always does.
-BANDS = 20
+#: Shingles in a window. A text's windows lie end to end; a notice's start at each of its shingles.
+WINDOW_SHINGLES = 2
+#: One minimum per band. A text window inside a notice always meets it; one that shares
+#: a single shingle with an end of it does with a chance of 1 - (1/2) ** 8, over 99.6%.
+BANDS = 8
 _MASKS = [random.Random(band).getrandbits(63) for band in range(BANDS)]
 
 
@@ -42,17 +42,20 @@ def _shingles(words: Column) -> Column:
 def _bands(shingles: Column, step: int) -> Column:
     """The band values of all windows of ``shingles`` that start ``step`` apart."""
 
-    def window(i: Column) -> Column:
-        members = [F.get(shingles, i + j) for j in range(WINDOW_SHINGLES)]
+    def minima(window: Column) -> Column:
+        members = [window[f"s{j}"] for j in range(WINDOW_SHINGLES)]
         return F.array(*[F.least(*[m.bitwiseXOR(F.lit(mask)) for m in members]) for mask in _MASKS])
 
     starts = F.sequence(F.lit(0), F.greatest(F.size(shingles) - 1, F.lit(0)), F.lit(step))
-    return F.flatten(F.transform(starts, window))
+    windows = F.transform(
+        starts, lambda i: F.struct(*[F.get(shingles, i + j).alias(f"s{j}") for j in range(WINDOW_SHINGLES)])
+    )
+    return F.flatten(F.transform(windows, minima))
 
 
 def _with_shingles(texts: DataFrame) -> DataFrame:
     """``texts`` with the hashed shingles of ``text``: runs of letters and digits, lower-cased."""
-    words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), "")
     return texts.withColumn("_words", words).withColumn("_shingles", _shingles(F.col("_words"))).drop("_words")
 
 
