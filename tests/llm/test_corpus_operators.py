@@ -64,6 +64,14 @@ def test_near_duplicate_groups_equal_all_pairs(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_texts_with_shared_or_missing_ids_each_stay(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(50)) for c in "abcde"]
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[0]), (3, texts[4]), (3, texts[4])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == texts
+    assert Counter(r.doc_id for r in kept.collect()) == {1: 2, None: 2, 3: 1}
+
+
 def test_every_path_links_close_fingerprints(spark):
     rng = random.Random(5)
     codes = {sum(1 << b for b in rng.sample(range(64), rng.randint(0, 4))) for _ in range(60)}

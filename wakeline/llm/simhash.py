@@ -175,10 +175,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: that with the smallest ``doc_id``.
 
-    Of rows that repeat a ``doc_id`` one stays. Rows without a ``doc_id`` are dropped.
+    Rows are told apart by id and text: texts that share a ``doc_id`` each stay
+    unless they are near duplicates, and so do texts without one, which
+    represent a group only if no other member has an id.
     """
-    kept = near_duplicates(docs, shingle_words, distance).select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
+    keyed = docs.withColumn("_row", row)
+    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), shingle_words, distance)
+    kept = groups.select(F.col("component_id").alias("_row")).distinct()
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
