@@ -114,3 +114,11 @@ def test_csv_folder_reader(spark, scratch):
     assert [(r["field_count"], r["expected_fields"]) for r in bad] == [(5, 10)]
     with pytest.raises(Exception):
         pf.read_position_csv(spark, os.path.join(scratch, "missing")).count()
+
+
+def test_numbers_are_read_as_written(spark):
+    # made-up lines for the test: fractions near an integer, and texts that only look like numbers
+    lines = ["mmsi,timestamp,speed", "7.0000001,10.9999999,1.5d", "7.0,10,Infinity", "7,1e1,2.", "8,11,nan"]
+    table = spark.createDataFrame([("a.csv", i + 1, t) for i, t in enumerate(lines)], "file_name string, line_no int, text string")
+    found = pf.read_position_lines(table).orderBy("line_no").collect()
+    assert [(r.mmsi, r.timestamp, r.speed) for r in found] == [(None, 10, None), (7, 10, None), (7, 10, 2.0), (8, 11, None)]

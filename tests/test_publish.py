@@ -63,6 +63,12 @@ def test_resolve_feature_columns_table(spark):
     assert out[104]["features"][-1] == "vessel_class" and "course_range" not in out[104]["features"]
 
 
+def test_manifests_that_are_not_lists_of_names_fall_back_to_the_header(spark):
+    bodies = ['{"aggregated_columns": [1, 2]}', '{"aggregated_columns": ["a", null]}', '{"aggregated_columns": ["a"]} x', None]
+    table = spark.createDataFrame([(i, "p", b) for i, b in enumerate(bodies)], "manifest_id long, path string, body string")
+    assert [r.source for r in publish.resolve_feature_columns(table).collect()] == ["header"] * 4
+
+
 def test_parallel_publication_reads_the_same(spark, scratch):
     d = data_dir("sf0.01")
     daily = features.vessel_day_features(read_positions(spark, d))

@@ -85,13 +85,18 @@ def test_track_gaps_match_duckdb(spark, scale):
 def test_track_gaps_by_hand(spark):
     from wakeline.operators import tracks
 
-    # made-up reports for the test: a repeat, a two-hour silence, a lone report, null keys
+    # made-up reports for the test: a repeat, a two-hour silence, a lone report, null keys,
+    # a vessel silent from 22:00 to 06:00 and then for five days
     rows = [(1, 0), (1, 0), (1, 60), (1, 7260), (2, 86400), (None, 5), (3, None)]
+    rows += [(4, 79200), (4, 108000), (4, 540000)]
     df = spark.createDataFrame(rows, "mmsi long, timestamp long")
     got = sorted(tuple(r) for r in tracks.vessel_track_gaps(df).collect())
     assert [(r[0], r[2], r[3], r[4], r[5]) for r in got] == [
         (1, 4, 7200, 1, 2.0),
         (2, 1, None, 0, 0.0),
+        (4, 1, None, 0, 0.0),
+        (4, 1, 28800, 1, 8.0),
+        (4, 1, 432000, 1, 120.0),
     ]
 
 

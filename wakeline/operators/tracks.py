@@ -1,14 +1,15 @@
-"""Gaps in a vessel's reporting: how long its transponder went silent each day.
+"""Gaps in a vessel's reporting: how long its transponder went silent.
 
 A vessel that stops reporting for hours ("goes dark") is a classic sign of
 unusual behaviour. Gaps are measured between consecutive reports of the same
-vessel within a UTC day.
+vessel and belong to the UTC day on which it reports again.
 
 Ordering needs a window, and a window partition lands in one task, so the
 reports are first collapsed to distinct (vessel, day, second) with a copy
 count (a partial aggregate, so repeats of one report never pile up). A
 window partition then holds at most one row per second of the day: 86,400
-rows, however skewed the input is.
+rows, however skewed the input is. Silences across midnight come from the
+first and last report of each vessel-day, one row per day in a window.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ DARK_SECONDS = 3600
 def vessel_track_gaps(positions: DataFrame, dark_seconds: int = DARK_SECONDS) -> DataFrame:
     """Per vessel and UTC day: reports, longest gap, gaps over ``dark_seconds`` and dark hours.
 
-    Repeated reports at the same second give gaps of 0. ``max_gap_seconds``
-    is NULL for a day with a single report.
+    A silence that lasts past midnight, or for days, counts whole on the day of
+    the next report. Repeated reports at the same second give gaps of 0.
+    ``max_gap_seconds`` is NULL for a vessel's first day if it has a single report.
     """
     p = positions.where(F.col("mmsi").isNotNull() & F.col("timestamp").isNotNull())
     seconds = p.groupBy("mmsi", utc_day("timestamp").alias("_day"), "timestamp").agg(
@@ -34,22 +36,26 @@ def vessel_track_gaps(positions: DataFrame, dark_seconds: int = DARK_SECONDS) ->
     w = Window.partitionBy("mmsi", "_day").orderBy("timestamp")
     gaps = seconds.withColumn("_gap", F.col("timestamp") - F.lag("timestamp").over(w))
     dark = F.col("_gap") > F.lit(dark_seconds)
-    out = gaps.groupBy("mmsi", "_day").agg(
+    days = gaps.groupBy("mmsi", "_day").agg(
+        F.min("timestamp").alias("_first"),
+        F.max("timestamp").alias("_last"),
         F.sum("_copies").alias("reports"),
-        F.count("*").alias("_distinct"),
         F.max("_gap").alias("_max_gap"),
-        count_where(dark).alias("gaps_over_hour"),
+        count_where(dark).alias("_gaps"),
         F.coalesce(F.sum(F.when(dark, F.col("_gap"))), F.lit(0)).alias("_dark"),
     )
+    earlier = F.lag("_last").over(Window.partitionBy("mmsi").orderBy("_day"))
+    out = days.withColumn("_before", F.col("_first") - earlier)
+    dark_before = F.coalesce(F.col("_before") > dark_seconds, F.lit(False))
     return out.select(
         "mmsi",
         day_date("_day").alias("date"),
         F.col("reports").cast("long").alias("reports"),
         F.coalesce(
-            F.col("_max_gap"), F.when(F.col("reports") > 1, F.lit(0).cast("long"))
+            F.greatest("_max_gap", "_before"), F.when(F.col("reports") > 1, F.lit(0).cast("long"))
         ).alias("max_gap_seconds"),
-        "gaps_over_hour",
-        (F.col("_dark").cast("double") / F.lit(3600.0)).alias("dark_hours"),
+        (F.col("_gaps") + dark_before.cast("long")).alias("gaps_over_hour"),
+        ((F.col("_dark") + F.when(dark_before, F.col("_before")).otherwise(0)) / F.lit(3600.0)).alias("dark_hours"),
     )
 
 
@@ -58,7 +64,7 @@ WITH s AS (
   SELECT mmsi, CAST(floor(timestamp / 86400) AS BIGINT) AS day, timestamp, count(*) AS copies
   FROM positions WHERE mmsi IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL),
 g AS (
-  SELECT *, timestamp - lag(timestamp) OVER (PARTITION BY mmsi, day ORDER BY timestamp) AS gap
+  SELECT *, timestamp - lag(timestamp) OVER (PARTITION BY mmsi ORDER BY timestamp) AS gap
   FROM s)
 SELECT mmsi, CAST(DATE '1970-01-01' + CAST(day AS INTEGER) AS DATE) AS date,
   CAST(sum(copies) AS BIGINT) AS reports,

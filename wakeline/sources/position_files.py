@@ -56,8 +56,12 @@ def gear_of(file_name: Column) -> Column:
 
 
 def _number(text: Column) -> Column:
-    """A double from text; empty, NaN in any case or unparsable text give NULL."""
-    return F.nanvl(text.try_cast("double"), F.lit(None).cast("double"))
+    """A double from text; empty or unparsable text gives NULL.
+
+    Numbers end in a digit or a point, which leaves out NaN, Infinity and the
+    type suffixes that a cast accepts.
+    """
+    return F.when(F.substring(text, -1, 1).between(".", "9"), text.try_cast("double"))
 
 
 def _field(fields: Column, header: Column, name: str) -> Column:
@@ -76,8 +80,8 @@ def _typed(values: DataFrame) -> DataFrame:
     v = {n: F.col(f"_v_{n}") for n in HEADER_NAMES}
     staged = values.select(
         "*",
-        v["mmsi"].try_cast("decimal(38,6)").alias("_d_mmsi"),
-        v["timestamp"].try_cast("decimal(38,6)").alias("_d_timestamp"),
+        v["mmsi"].try_cast("decimal(38,18)").alias("_d_mmsi"),
+        v["timestamp"].try_cast("decimal(38,18)").alias("_d_timestamp"),
     )
     d_mmsi, d_ts = F.col("_d_mmsi"), F.col("_d_timestamp")
     return staged.select(

@@ -17,6 +17,7 @@ import json
 import logging
 import uuid
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +30,7 @@ from wakeline.schema import (
     MANIFEST_FILE,
     MANIFEST_KEY,
 )
+from wakeline.session import ship_package
 from wakeline.sources import fs
 
 log = logging.getLogger(__name__)
@@ -135,16 +137,14 @@ def read_features(spark: SparkSession, directory: str) -> DataFrame:
     return raw.select(*cols)
 
 
-# Manifest resolution as a Spark expression, for tables of manifest texts.
-_MANIFEST_TYPE = T.StructType([T.StructField(MANIFEST_KEY, T.ArrayType(T.StringType()))])
+def manifest_names(body: Column) -> Column:
+    """:func:`parse_manifest` over a column of manifest texts."""
 
+    @F.pandas_udf("array<string>")
+    def names(bodies: pd.Series) -> pd.Series:
+        return bodies.map(parse_manifest)
 
-def manifest_names(body: Column) -> Column:
-    """Names of a manifest text as an array, NULL when it does not give a non-empty list."""
-    is_object = F.ltrim(body).startswith("{")
-    parsed = F.from_json(body, _MANIFEST_TYPE, {"mode": "PERMISSIVE"})
-    names = parsed[MANIFEST_KEY]
-    return F.when(is_object & (F.size(names) > 0), names)
+    return names(body)
 
 
 def resolve_feature_columns(manifests: DataFrame) -> DataFrame:
@@ -154,7 +154,9 @@ def resolve_feature_columns(manifests: DataFrame) -> DataFrame:
     else from the published header (the 22 daily columns); features are the
     names without the identifiers; ok is false when none remain.
     """
-    names = manifest_names(F.col("body"))
+    ship_package(manifests.sparkSession)
+    manifests = manifests.withColumn("_names", manifest_names(F.col("body")))
+    names = F.col("_names")
     header = F.array(*[F.lit(c) for c in DAILY_COLUMNS])
     ids = F.array(*[F.lit(c) for c in ID_COLUMNS])
     chosen = F.coalesce(names, header)
