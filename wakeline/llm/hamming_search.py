@@ -51,7 +51,9 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFr
     bit more than before, and verifies the complete distance of what it finds.
     After radius ``r``, every code within ``SEGMENTS * (r + 1) - 1`` bits has
     been found, so a query is finished once its ``k``-th distance is that small.
-    Equal codes are looked up once and stand for their ``k`` smallest ids.
+    Equal codes are looked up once and stand for their ``k`` smallest ids. All
+    joins shuffle: queries grow with the data, and a broadcast in each round
+    would pile up in the driver.
     """
     usable = codes.where("id is not null and code is not null").groupBy("id").agg(F.min("code").alias("code"))
     first = Window.partitionBy("code").orderBy("id")
@@ -64,7 +66,7 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFr
     table = store(members, "codes")
     wanted = min(k, table.agg(F.sum(F.size("ids"))).first()[0] or 0)
     segments = F.explode(F.array(*[F.struct(F.lit(i).alias("segment"), _segment(F.col("code"), i).alias("value")) for i in range(SEGMENTS)]))
-    index = table.select(F.col("code").alias("found"), segments.alias("key")).select("found", "key.*")
+    index = table.select(F.col("code").alias("found"), segments.alias("key")).select("found", "key.*").hint("merge")
 
     asked = queries.where("id is not null and code is not null").groupBy("id").agg(F.min("code").alias("code"))
     active = store(asked.select(F.col("id").alias("query_id"), "code"), "queries")
@@ -72,7 +74,8 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFr
     query_type = queries.schema["id"].dataType.simpleString()
     best = codes.sparkSession.createDataFrame([], f"query_id {query_type}, id {id_type}, distance int")
     finished = [best]
-    by_distance = Window.partitionBy("query_id").orderBy("distance", "id")
+    by_query = Window.partitionBy("query_id")
+    by_distance = by_query.orderBy("distance", "id")
     for radius in range(_WIDTH + 1 if wanted else 0):
         ring = F.explode(F.lit(_ring(radius)).cast("array<long>"))
         probes = (
@@ -85,26 +88,24 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFr
             .select("query_id", "found", F.bit_count(F.col("code").bitwiseXOR(F.col("found"))).alias("distance"))
             .distinct()
         )
-        rows = reached.join(table.withColumnRenamed("code", "found"), "found").select(
+        rows = reached.join(table.withColumnRenamed("code", "found").hint("merge"), "found").select(
             "query_id", F.explode("ids").alias("id"), "distance"
         )
+        covered = SEGMENTS * (radius + 1) - 1
+        done = (F.count(F.lit(1)).over(by_query) >= wanted) & (F.max("distance").over(by_query) <= covered)
         best = store(
             best.unionByName(rows)
             .distinct()
             .withColumn("rank", F.row_number().over(by_distance))
             .where(F.col("rank") <= k)
-            .drop("rank"),
+            .drop("rank")
+            .withColumn("done", done),
             "nearest",
         )
-        covered = SEGMENTS * (radius + 1) - 1
-        done = (
-            best.groupBy("query_id")
-            .agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("last"))
-            .where((F.col("n") >= wanted) & (F.col("last") <= covered))
-        )
-        finished.append(best.join(done, "query_id", "left_semi"))
-        best = best.join(done, "query_id", "left_anti")
-        active = store(active.join(done, "query_id", "left_anti"), "queries")
+        finished.append(best.where("done").drop("done"))
+        answered = best.where("done").select("query_id").distinct().hint("merge")
+        active = store(active.join(answered, "query_id", "left_anti"), "queries")
+        best = best.where("not done").drop("done")
         if active.isEmpty():
             break
     found = finished[0]
