@@ -48,7 +48,8 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFr
     count once.
 
     Each round looks up all segment values that differ from the query's in one
-    bit more than before, and verifies the complete distance of what it finds.
+    bit more than before, and verifies the complete distance of what it finds;
+    codes farther than the query's ``k``-th best so far are left out in the join.
     After radius ``r``, every code within ``SEGMENTS * (r + 1) - 1`` bits has
     been found, so a query is finished once its ``k``-th distance is that small.
     Equal codes are looked up once and stand for their ``k`` smallest ids. All
@@ -66,10 +67,10 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFr
     table = store(members, "codes")
     wanted = min(k, table.agg(F.sum(F.size("ids"))).first()[0] or 0)
     segments = F.explode(F.array(*[F.struct(F.lit(i).alias("segment"), _segment(F.col("code"), i).alias("value")) for i in range(SEGMENTS)]))
-    index = table.select(F.col("code").alias("found"), segments.alias("key")).select("found", "key.*").hint("merge")
+    index = table.select(F.col("code").alias("found"), segments.alias("key")).select("found", "key.segment", "key.value").hint("merge")
 
     asked = queries.where("id is not null and code is not null").groupBy("id").agg(F.min("code").alias("code"))
-    active = store(asked.select(F.col("id").alias("query_id"), "code"), "queries")
+    active = store(asked.select(F.col("id").alias("query_id"), "code", F.lit(64).alias("bound")), "queries")
     id_type = codes.schema["id"].dataType.simpleString()
     query_type = queries.schema["id"].dataType.simpleString()
     best = codes.sparkSession.createDataFrame([], f"query_id {query_type}, id {id_type}, distance int")
@@ -79,33 +80,36 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFr
     for radius in range(_WIDTH + 1 if wanted else 0):
         ring = F.explode(F.lit(_ring(radius)).cast("array<long>"))
         probes = (
-            active.select("query_id", "code", segments.alias("key"))
+            active.select("query_id", "code", "bound", segments.alias("key"))
             .withColumn("flip", ring)
-            .select("query_id", "code", "key.segment", F.col("key.value").bitwiseXOR(F.col("flip")).alias("value"))
-        )
-        reached = (
-            probes.join(index, ["segment", "value"])
-            .select("query_id", "found", F.bit_count(F.col("code").bitwiseXOR(F.col("found"))).alias("distance"))
-            .distinct()
+            .select("query_id", "code", "bound", "key.segment", F.col("key.value").bitwiseXOR(F.col("flip")).alias("value"))
         )
+        distance = F.bit_count(F.col("code").bitwiseXOR(F.col("found")))
+        met = (probes["segment"] == index["segment"]) & (probes["value"] == index["value"]) & (distance <= F.col("bound"))
+        reached = probes.join(index, met).select("query_id", "found", distance.alias("distance")).distinct()
         rows = reached.join(table.withColumnRenamed("code", "found").hint("merge"), "found").select(
             "query_id", F.explode("ids").alias("id"), "distance"
         )
         covered = SEGMENTS * (radius + 1) - 1
-        done = (F.count(F.lit(1)).over(by_query) >= wanted) & (F.max("distance").over(by_query) <= covered)
+        last = F.when(F.count(F.lit(1)).over(by_query) >= wanted, F.max("distance").over(by_query)).otherwise(64)
         best = store(
             best.unionByName(rows)
             .distinct()
             .withColumn("rank", F.row_number().over(by_distance))
             .where(F.col("rank") <= k)
             .drop("rank")
-            .withColumn("done", done),
+            .withColumn("last", last),
             "nearest",
         )
-        finished.append(best.where("done").drop("done"))
-        answered = best.where("done").select("query_id").distinct().hint("merge")
-        active = store(active.join(answered, "query_id", "left_anti"), "queries")
-        best = best.where("not done").drop("done")
+        finished.append(best.where(F.col("last") <= covered).drop("last"))
+        standing = best.groupBy("query_id").agg(F.max("last").alias("last")).hint("merge")
+        active = store(
+            active.join(standing, "query_id", "left")
+            .select("query_id", "code", F.coalesce("last", "bound").alias("bound"))
+            .where(F.col("bound") > covered),
+            "queries",
+        )
+        best = best.where(F.col("last") > covered).drop("last")
         if active.isEmpty():
             break
     found = finished[0]
