@@ -77,3 +77,21 @@ def test_parallel_publication_reads_the_same(spark, scratch):
     names, src = publish.resolve_columns(spark, scratch)
     assert names == DAILY_COLUMNS and src.endswith("columns_daily.json")
     assert_same(publish.read_features(spark, scratch), d, features.VESSEL_DAY_FEATURES_SQL)
+
+
+def test_one_file_replaces_part_files(spark, scratch):
+    daily = features.vessel_day_features(read_positions(spark, data_dir("sf0.001"))).cache()
+    publish.publish_features(daily.repartition(4), scratch, single_file=False)
+    publish.publish_features(daily.limit(3), scratch)
+    assert publish.read_features(spark, scratch).count() == 3
+    assert sorted(os.listdir(scratch)) == ["aggregated_vessel_days.csv", "columns_daily.json"]
+
+
+def test_publication_after_a_killed_one(spark, scratch):
+    daily = features.vessel_day_features(read_positions(spark, data_dir("sf0.001"))).limit(3)
+    staging = os.path.join(scratch, "_aggregated_vessel_days.csv.staging")
+    os.makedirs(staging)
+    open(os.path.join(staging, "part-00000-left-behind.csv"), "w").write("half a row")
+    publish.publish_features(daily, scratch)
+    assert publish.read_features(spark, scratch).count() == 3
+    assert sorted(os.listdir(scratch)) == ["aggregated_vessel_days.csv", "columns_daily.json"]

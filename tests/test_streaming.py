@@ -209,3 +209,26 @@ def test_watermarked_days_close_once_and_drop_late_reports(spark, scratch):
     got = [(r["mmsi"], r["date_float_ts"], r["position_count"])
            for r in stream.read_closed_vessel_days(spark, out).collect()]
     assert sorted(got) == [(1, float(day0), 2), (2, float(day0), 1)]
+
+
+class _FirstFeature:
+    """Stands for a forest: the score is the first feature."""
+
+    def score_column(self, spark, vector):
+        return F.element_at(vector, 1)
+
+
+def test_retries_write_nothing_and_an_earlier_copy_replaces(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
+    # made-up request copies for the test: second of arrival and first feature
+    counts = []
+    for i, (second, value) in enumerate([(30, 1.0), (40, 2.0), (10, 3.0)]):
+        body = ",".join([str(value)] + ["0"] * 17)
+        copy = spark.range(1).selectExpr(
+            "7L AS request_id", f"timestamp_seconds({second}) AS received_at", "'text/csv' AS content_type", f"'{body}' AS body"
+        )
+        copy.write.parquet(os.path.join(src, f"part{i}"))
+        stream.stream_score_requests(spark, os.path.join(src, "*"), out, ckpt, _FirstFeature())
+        changes = spark.read.schema("request_id long").json(os.path.join(out, "results", "changes", f"batch_id={i}"))
+        counts.append((changes.count(), [r.anomaly_score for r in stream.read_scored_requests(spark, out).collect()]))
+    assert counts == [(1, [1.0]), (0, [1.0]), (1, [3.0])]

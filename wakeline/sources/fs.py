@@ -70,12 +70,20 @@ def delete(spark: SparkSession, path: str, recursive: bool = True) -> None:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Move ``src`` to ``dst``, replacing a file already at ``dst``."""
+    """Move ``src`` to ``dst``, replacing a file already at ``dst`` in the same step.
+
+    A stop in between leaves the old file or the new one, never neither.
+    """
     fs, s = _fs_path(spark, src)
     _, d = _fs_path(spark, dst)
-    if fs.exists(d):
-        fs.delete(d, False)
-    if not fs.rename(s, d):
+    if fs.getUri().getScheme() != "file" and fs.exists(d):
+        # only FileContext replaces on stores other than local disk, where a plain rename does
+        hadoop = _jvm(spark).org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+        context.rename(fs.makeQualified(s), fs.makeQualified(d), options)
+    elif not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
 
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 import logging
-import uuid
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,15 +43,18 @@ def write_table(df: DataFrame, path: str, single_file: bool = False) -> str:
     Without ``single_file`` this is a folder of part files written in
     parallel. With it, the rows are shuffled into one task (the upstream
     stages stay parallel), written to a sibling folder, and the one part file
-    is renamed to ``path``; the sibling folder is removed. Fails when no part
-    file appears.
+    is renamed to ``path``; the sibling folder is removed. Its name is fixed,
+    so a run after one that was killed replaces what that run left. Fails when
+    no part file appears. Where ``path`` is already a folder of part files, it
+    stays a folder and its files are replaced by one.
     """
     spark = df.sparkSession
-    if not single_file:
-        df.write.mode("overwrite").option("header", "true").csv(path)
+    if not single_file or fs.is_dir(spark, path):
+        rows = df.repartition(1) if single_file else df
+        rows.write.mode("overwrite").option("header", "true").csv(path)
         return path
-    parent, _, _name = path.rstrip("/").rpartition("/")
-    tmp = fs.join(parent or ".", f"_publish_{uuid.uuid4().hex}")
+    parent, _, name = path.rstrip("/").rpartition("/")
+    tmp = fs.join(parent or ".", f"_{name}.staging")
     try:
         df.repartition(1).write.mode("overwrite").option("header", "true").csv(tmp)
         parts = [p for p in fs.list_files(spark, tmp) if p.rsplit("/", 1)[-1].startswith("part-")]

@@ -73,19 +73,6 @@ def _start(
     return q
 
 
-def score_stream(model, feature_stream: DataFrame) -> DataFrame:
-    """A stream of feature rows with the fixed forest's ``anomaly_score`` added (stateless)."""
-    return model.transform(feature_stream)
-
-
-def write_json_stream(
-    scored: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True
-) -> StreamingQuery:
-    """Append scored rows as JSON lines, one folder per micro-batch."""
-    sink = AppendLog(output_dir, fmt="json")
-    return _start(scored, sink.write, checkpoint_dir, "append", available_now, "json_scores")
-
-
 # Running vessel-day features -------------------------------------------------
 
 
@@ -290,8 +277,9 @@ REQUEST_SCHEMA = "request_id BIGINT, received_at TIMESTAMP, content_type STRING,
 # week gives the same first arrivals as keeping every request id forever.
 REQUEST_HORIZON = "7 days"
 
-_EARLIEST_SCHEMA = "request_id BIGINT, _us BIGINT, content_type STRING, body STRING"
-_EARLIEST_STATE = "us BIGINT, content_type STRING, body STRING"
+_EARLIEST = "us BIGINT, content_type STRING, body STRING"
+#: Stands for the arrival time of copies that have none: they count after all others.
+_NEVER = 2**63 - 1
 
 
 def _horizon_ms(horizon: str) -> int:
@@ -301,29 +289,23 @@ def _horizon_ms(horizon: str) -> int:
 
 
 def earliest_arrivals(requests_stream: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Each request id's earliest copy, emitted again whenever an earlier copy turns up.
+    """Each request id's earliest copy, emitted again only when an earlier one turns up.
 
-    Without a ``horizon`` (the default) every request id stays in state for
-    good, as a running min-by aggregate, so the result is the same however
-    the input is split into micro-batches, in any order.
+    Retries that arrive later emit nothing, in whichever micro-batch they
+    come. Without a ``horizon`` (the default) every request id stays in state
+    for good, so the result is the same however the input is split into
+    micro-batches, in any order.
 
     With a ``horizon`` (such as ``REQUEST_HORIZON``) the state is bounded,
-    for long-running feeds that arrive roughly in time order: a stateful
-    Python function keeps each id's earliest copy until the event-time
-    watermark (latest ``received_at`` seen minus the horizon) passes that
-    copy plus the horizon, and emits an id only when its earliest copy
-    changes. Copies older than the watermark are dropped, so a copy that
+    for long-running feeds that arrive roughly in time order: each id's
+    earliest copy is kept until the event-time watermark (latest
+    ``received_at`` seen minus the horizon) passes that copy plus the
+    horizon. Copies older than the watermark are dropped, so a copy that
     arrives more than the horizon behind newer requests is never seen.
     """
-    s = requests_stream
-    if horizon is None:
-        first = s.groupBy("request_id").agg(
-            F.min_by(F.struct("received_at", "content_type", "body"), F.col("received_at")).alias("_r")
-        )
-        return first.select("request_id", "_r.received_at", "_r.content_type", "_r.body")
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    keep_ms = _horizon_ms(horizon)
+    keep_ms = _horizon_ms(horizon) if horizon else None
 
     def keep_earliest(key, batches, state):
         import pandas as pd
@@ -331,42 +313,43 @@ def earliest_arrivals(requests_stream: DataFrame, horizon: str | None = None) ->
         if state.hasTimedOut:
             state.remove()
             return
-        best = state.get if state.exists else None
-        changed = False
+        known = state.get if state.exists else None
+        best = known
         for pdf in batches:
-            if not len(pdf):
-                continue
-            row = pdf.sort_values(["_us", "content_type", "body"], na_position="first").iloc[0]
-            cand = (int(row["_us"]), row["content_type"], row["body"])
-            if best is None or cand[0] < best[0]:
-                best, changed = cand, True
+            for us, content_type, body in zip(pdf["us"], pdf["content_type"], pdf["body"]):
+                if best is None or us < best[0]:
+                    best = (int(us), content_type, body)
         if best is None:
             return
-        state.update(best)
-        state.setTimeoutTimestamp(max(best[0] // 1000 + keep_ms, state.getCurrentWatermarkMs() + 1))
-        if changed:
-            yield pd.DataFrame(
-                {"request_id": [key[0]], "_us": [best[0]], "content_type": [best[1]], "body": [best[2]]}
-            )
-
-    timed = s.where(F.col("received_at").isNotNull()).withWatermark("received_at", horizon)
-    out = timed.select(
-        "request_id",
-        F.unix_micros("received_at").alias("_us"),
-        "content_type",
-        "body",
-        "received_at",
-    )
-    first = out.groupBy("request_id").applyInPandasWithState(
-        keep_earliest,
-        _EARLIEST_SCHEMA,
-        _EARLIEST_STATE,
-        "update",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    return first.select(
-        "request_id", F.timestamp_micros("_us").alias("received_at"), "content_type", "body"
+        if best is not known:
+            state.update(best)
+            yield pd.DataFrame([(key[0], *best)], columns=["request_id", "us", "content_type", "body"])
+        if keep_ms is not None:
+            state.setTimeoutTimestamp(max(best[0] // 1000 + keep_ms, state.getCurrentWatermarkMs() + 1))
+
+    copies = requests_stream
+    if horizon:
+        copies = copies.where(F.col("received_at").isNotNull()).withWatermark("received_at", horizon)
+    arrived = F.col("received_at").isNotNull()
+    first = (
+        copies.select(
+            "request_id",
+            F.coalesce(F.unix_micros("received_at"), F.lit(_NEVER)).alias("us"),
+            F.when(arrived, F.col("content_type")).alias("content_type"),
+            F.when(arrived, F.col("body")).alias("body"),
+            "received_at",
+        )
+        .groupBy("request_id")
+        .applyInPandasWithState(
+            keep_earliest,
+            f"request_id BIGINT, {_EARLIEST}",
+            _EARLIEST,
+            "update",
+            GroupStateTimeout.EventTimeTimeout if horizon else GroupStateTimeout.NoTimeout,
+        )
     )
+    received_at = F.when(F.col("us") != _NEVER, F.timestamp_micros("us")).alias("received_at")
+    return first.select("request_id", received_at, "content_type", "body")
 
 
 def stream_score_requests(
@@ -388,19 +371,21 @@ def stream_score_requests(
     rejected = KeyedChangeLog(fs.join(output_dir, "rejected"), ["request_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        recs = requests.parse_first_arrivals(batch).select(
-            "request_id", "record_no", score.alias("anomaly_score")
-        )
-        per_request = recs.groupBy("request_id").agg(
-            F.collect_list(F.struct("record_no", "anomaly_score")).alias("records")
-        )
-        everyone = batch.select("request_id").join(per_request, "request_id", "left")
-        everyone.write.mode("overwrite").json(fs.join(results.changes, f"batch_id={batch_id}"))
-        bad = requests.reject_first_arrivals(batch).groupBy("request_id").agg(
-            F.collect_list(F.struct("record_no", "reason")).alias("records")
-        )
-        everyone_bad = batch.select("request_id").join(bad, "request_id", "left")
-        everyone_bad.write.mode("overwrite").json(fs.join(rejected.changes, f"batch_id={batch_id}"))
+        # used four times below: kept, so that the state is worked out once
+        batch.persist()
+        try:
+            recs = requests.parse_first_arrivals(batch).select(
+                "request_id", F.struct("record_no", score.alias("anomaly_score")).alias("record")
+            )
+            bad = requests.reject_first_arrivals(batch).select(
+                "request_id", F.struct("record_no", "reason").alias("record")
+            )
+            for log, found in ((results, recs), (rejected, bad)):
+                records = found.groupBy("request_id").agg(F.collect_list("record").alias("records"))
+                everyone = batch.select("request_id").join(records, "request_id", "left")
+                everyone.write.mode("overwrite").json(fs.join(log.changes, f"batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
 
     return _start(first, write, checkpoint_dir, "update", available_now, "score_requests")
 

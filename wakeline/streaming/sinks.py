@@ -28,19 +28,18 @@ from wakeline.sources import fs
 class AppendLog:
     """Append-only output with one sub-folder per micro-batch."""
 
-    def __init__(self, folder: str, fmt: str = "parquet"):
+    def __init__(self, folder: str):
         self.folder = folder
-        self.fmt = fmt
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         path = fs.join(self.folder, f"batch_id={batch_id}")
-        batch.write.mode("overwrite").format(self.fmt).save(path)
+        batch.write.mode("overwrite").parquet(path)
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
-        reader = spark.read.format(self.fmt)
+        reader = spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.load(self.folder)
+        df = reader.parquet(self.folder)
         return df.drop("batch_id") if "batch_id" in df.columns else df
 
 
