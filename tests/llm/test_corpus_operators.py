@@ -234,3 +234,12 @@ def test_license_notices_are_found_in_running_text(spark, empty):
     found = licenses.license_notices(table).collect()
     assert {(r.doc_id, r.license, r.start) for r in found} == {(0, "MIT", 2), (1, "MIT", 500)}
     assert licenses.license_notices(empty).count() == 0
+
+
+def test_notices_shorter_than_a_shingle_are_found(spark):
+    texts = ["Some made-up words here. All rights reserved. And more.", "all rights reserved", "all rights are reserved", "rights reserved"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.license_notices(table).collect()
+    assert {(r.doc_id, r.license, r.start) for r in found} == {(i, "LicenseRef-All-Rights-Reserved", at) for i, at in [(0, 5), (1, 0)]}
+    own = licenses.license_notices(table, {"a": "Rights reserved!", "b": "more", "c": "..."}).collect()
+    assert {(r.doc_id, r.license, r.start) for r in own} == {(0, "a", 6), (1, "a", 1), (3, "a", 0), (0, "b", 9)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.sources.tables import read_table
 
-#: Notices that authors put into texts, by SPDX license identifier.
+#: Notices that authors put into texts, by SPDX license identifier or, where SPDX lists none, a reference of that form.
 NOTICES = {
     "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -20,6 +20,7 @@ NOTICES = {
     "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related rights.",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
@@ -33,10 +34,10 @@ BANDS = 8
 _MASKS = [random.Random(band).getrandbits(63) for band in range(BANDS)]
 
 
-def _shingles(words: Column) -> Column:
-    """Hash of each run of :data:`SHINGLE_WORDS` words; of all words if there are fewer."""
-    starts = F.slice(words, 1, F.greatest(F.least(F.size(words), F.lit(1)), F.size(words) - (SHINGLE_WORDS - 1)))
-    return F.transform(starts, lambda w, i: F.xxhash64(w, *[F.get(words, i + j) for j in range(1, SHINGLE_WORDS)]))
+def _shingles(words: Column, length: int = SHINGLE_WORDS) -> Column:
+    """Hash of each run of ``length`` words; of all words if there are fewer."""
+    starts = F.slice(words, 1, F.greatest(F.least(F.size(words), F.lit(1)), F.size(words) - (length - 1)))
+    return F.transform(starts, lambda w, i: F.xxhash64(w, *[F.get(words, i + j) for j in range(1, length)]))
 
 
 def _bands(shingles: Column, step: int) -> Column:
@@ -53,10 +54,10 @@ def _bands(shingles: Column, step: int) -> Column:
     return F.flatten(F.transform(windows, minima))
 
 
-def _with_shingles(texts: DataFrame) -> DataFrame:
-    """``texts`` with the hashed shingles of ``text``: runs of letters and digits, lower-cased."""
+def _with_words(texts: DataFrame) -> DataFrame:
+    """``texts`` with the words of ``text``: runs of letters and digits, lower-cased."""
     words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-    return texts.withColumn("_words", words).withColumn("_shingles", _shingles(F.col("_words"))).drop("_words")
+    return texts.withColumn("_words", words)
 
 
 def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
@@ -64,38 +65,56 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataF
 
     Windows of a text that share a MinHash band with a window of a notice
     retrieve it; it counts if the text holds at least :data:`MIN_CONTAINMENT`
-    of its word shingles. ``start`` is the place of the first of them among the
-    text's words. All steps work on one row, so nothing is shuffled; exploding
+    of its word shingles. A notice shorter than a shingle is looked up among all
+    runs of as many words. ``start`` is the place of the first shingle found
+    among the text's words. All steps work on one row, so nothing is shuffled; exploding
     the retrieved notices, not a filter, drops the texts without any, because a
     filter would be pushed below the shingles and compute them again. Null and
     empty texts hold no notice; repeated rows give repeated results.
     """
     table = docs.sparkSession.createDataFrame(list(notices.items()), "license string, text string")
-    known = _with_shingles(table).select("license", "_shingles", _bands(F.col("_shingles"), 1).alias("bands")).collect()
+    known = (
+        _with_words(table)
+        .select("license", F.least(F.size("_words"), F.lit(SHINGLE_WORDS)).alias("length"), _shingles(F.col("_words")).alias("shingles"))
+        .withColumn("bands", F.when(F.col("length") < SHINGLE_WORDS, F.col("shingles")).otherwise(_bands(F.col("shingles"), 1)))
+        .where("length > 0")
+        .collect()
+    )
     if not known:
         return docs.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("containment"), F.lit(0).alias("start")).limit(0)
-    every_band = F.lit(sorted({band for row in known for band in row.bands}))
+    lengths = sorted({row.length for row in known})
     templates = F.array(
         *[
             F.struct(
                 F.lit(row.license).alias("license"),
+                F.lit(row.length).alias("length"),
                 F.lit(sorted(set(row.bands))).alias("bands"),
-                F.lit(list(dict.fromkeys(row._shingles))).alias("shingles"),
+                F.lit(list(dict.fromkeys(row.shingles))).alias("shingles"),
             )
             for row in known
         ]
     )
+
+    def met(length: int) -> Column:
+        """What the text shares with the notices of one shingle length."""
+        found = F.col(f"_runs{length}")
+        wanted = F.lit(sorted({band for row in known if row.length == length for band in row.bands}))
+        return F.array_intersect(found if length < SHINGLE_WORDS else _bands(found, WINDOW_SHINGLES), wanted)
+
+    runs = F.coalesce(*[F.when(F.col("notice.length") == n, F.col(f"_runs{n}")) for n in lengths])
     hit = (
-        _with_shingles(docs.select("doc_id", "text"))
-        .select("doc_id", "_shingles", F.array_intersect(_bands(F.col("_shingles"), WINDOW_SHINGLES), every_band).alias("met"))
+        _with_words(docs.select("doc_id", "text"))
+        .select("doc_id", *[_shingles(F.col("_words"), n).alias(f"_runs{n}") for n in lengths])
+        .withColumn("met", F.concat(*map(met, lengths)))
         .withColumn("notice", F.explode(F.filter(templates, lambda t: F.arrays_overlap(t["bands"], F.col("met")))))
-        .withColumn("common", F.array_intersect("notice.shingles", "_shingles"))
+        .withColumn("runs", runs)
+        .withColumn("common", F.array_intersect("notice.shingles", "runs"))
     )
     return hit.select(
         "doc_id",
         "notice.license",
         (F.size("common") / F.size("notice.shingles")).alias("containment"),
-        (F.array_position("_shingles", F.get("common", F.lit(0))) - 1).cast("int").alias("start"),
+        (F.array_position("runs", F.get("common", F.lit(0))) - 1).cast("int").alias("start"),
     ).where(F.col("containment") >= MIN_CONTAINMENT)
 
 
