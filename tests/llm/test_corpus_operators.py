@@ -243,3 +243,10 @@ def test_notices_shorter_than_a_shingle_are_found(spark):
     assert {(r.doc_id, r.license, r.start) for r in found} == {(i, "LicenseRef-All-Rights-Reserved", at) for i, at in [(0, 5), (1, 0)]}
     own = licenses.license_notices(table, {"a": "Rights reserved!", "b": "more", "c": "..."}).collect()
     assert {(r.doc_id, r.license, r.start) for r in own} == {(0, "a", 6), (1, "a", 1), (3, "a", 0), (0, "b", 9)}
+
+
+def test_notices_of_one_or_two_shingles_are_found_at_every_place(spark):
+    own = {f"{n}-{i}": " ".join(f"n{n}x{i}x{j}" for j in range(n)) for n in (5, 6) for i in range(8)}
+    texts = [f"{'a ' * (i % 2)}b{i} c{i} d{i} e{i} {text} f{i} g{i} h{i} k{i} l{i}" for i in range(40) for text in own.values()]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.license) for r in licenses.license_notices(table, own).collect()} == set(enumerate([*own] * 40))

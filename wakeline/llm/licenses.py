@@ -31,7 +31,8 @@ WINDOW_SHINGLES = 2
 #: One minimum per band. A text window inside a notice always meets it; one that shares
 #: a single shingle with an end of it does with a chance of 1 - (1/2) ** 8, over 99.6%.
 BANDS = 8
-_MASKS = [random.Random(band).getrandbits(63) for band in range(BANDS)]
+#: The masks cover the sign bit too; without it, negative shingles would be the minimum of every band.
+_MASKS = [random.Random(band).getrandbits(64) - 2**63 for band in range(BANDS)]
 
 
 def _shingles(words: Column, length: int = SHINGLE_WORDS) -> Column:
@@ -65,7 +66,7 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataF
 
     Windows of a text that share a MinHash band with a window of a notice
     retrieve it; it counts if the text holds at least :data:`MIN_CONTAINMENT`
-    of its word shingles. A notice shorter than a shingle is looked up among all
+    of its word shingles. A notice of one shingle or less is looked up among all
     runs of as many words. ``start`` is the place of the first shingle found
     among the text's words. All steps work on one row, so nothing is shuffled; exploding
     the retrieved notices, not a filter, drops the texts without any, because a
@@ -76,7 +77,7 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataF
     known = (
         _with_words(table)
         .select("license", F.least(F.size("_words"), F.lit(SHINGLE_WORDS)).alias("length"), _shingles(F.col("_words")).alias("shingles"))
-        .withColumn("bands", F.when(F.col("length") < SHINGLE_WORDS, F.col("shingles")).otherwise(_bands(F.col("shingles"), 1)))
+        .withColumn("bands", F.when(F.size("shingles") == 1, F.col("shingles")).otherwise(_bands(F.col("shingles"), 1)))
         .where("length > 0")
         .collect()
     )
@@ -97,9 +98,12 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataF
 
     def met(length: int) -> Column:
         """What the text shares with the notices of one shingle length."""
-        found = F.col(f"_runs{length}")
-        wanted = F.lit(sorted({band for row in known if row.length == length for band in row.bands}))
-        return F.array_intersect(found if length < SHINGLE_WORDS else _bands(found, WINDOW_SHINGLES), wanted)
+        runs = F.col(f"_runs{length}")
+        alike = [row for row in known if row.length == length]
+        single = sorted({row.shingles[0] for row in alike if len(row.shingles) == 1})
+        longer = sorted({band for row in alike if len(row.shingles) > 1 for band in row.bands})
+        found = [F.array_intersect(runs, F.lit(single))] if single else []
+        return F.concat(*found, *([F.array_intersect(_bands(runs, WINDOW_SHINGLES), F.lit(longer))] if longer else []))
 
     runs = F.coalesce(*[F.when(F.col("notice.length") == n, F.col(f"_runs{n}")) for n in lengths])
     hit = (
