@@ -250,3 +250,16 @@ def test_notices_of_one_or_two_shingles_are_found_at_every_place(spark):
     texts = [f"{'a ' * (i % 2)}b{i} c{i} d{i} e{i} {text} f{i} g{i} h{i} k{i} l{i}" for i in range(40) for text in own.values()]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {(r.doc_id, r.license) for r in licenses.license_notices(table, own).collect()} == set(enumerate([*own] * 40))
+
+
+def test_contaminated_texts_are_dropped_whatever_their_ids(spark):
+    passages = [" ".join(f"{c}{i}" for i in range(20)) for c in "pqr"]
+    rows = [(None, f"one {passages[0]}"), (None, "clean"), (1, f"two {passages[1]}"), (1, "clean too"), (2, f"three {passages[2]}")]
+    rows += [(3, f"four {passages[0]}"), (3, "clean as well")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, passages[0]), (None, passages[1]), (None, passages[2])], "item_id long, text string")
+    kept = decontamination.drop_contaminated(table, benchmark)
+    assert kept.columns == table.columns
+    assert {tuple(r) for r in kept.collect()} == {(None, "clean"), (1, "clean too"), (3, "clean as well")}
+    found = decontamination.benchmark_overlaps(table, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(None, 7), (1, None), (2, None), (3, 7)}

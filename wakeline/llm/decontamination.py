@@ -63,19 +63,18 @@ def best_overlap(passage: np.ndarray, item: np.ndarray, offset: int) -> tuple[in
     return int(first + places[a]), int(lengths[a, b]), int(b - a + 1)
 
 
-def _seed_table(benchmark: DataFrame) -> DataFrame:
-    """``seed, item_id, item_at`` of every place of every benchmark item."""
+def _seed_table(items: DataFrame) -> DataFrame:
+    """``seed, item, item_at`` of every place of every benchmark text."""
 
     def split(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            for item_id, text in zip(part["item_id"], part["text"]):
+            for item, text in zip(part["item"], part["text"]):
                 words = word_hashes(text)
                 for k in range(len(MASKS)):
                     found = seeds(words, k).view(np.int64)
-                    yield pd.DataFrame({"seed": found, "item_id": item_id, "item_at": np.arange(len(found))})
+                    yield pd.DataFrame({"seed": found, "item": item, "item_at": np.arange(len(found))})
 
-    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), F.col("text").cast("binary"))
-    return items.mapInPandas(split, "seed long, item_id long, item_at int")
+    return items.mapInPandas(split, "seed long, item long, item_at int")
 
 
 def _passages(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
@@ -118,11 +117,14 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     start`` (the document's word), ``item_start, words, equal_words``. Overlaps
     have :data:`MIN_WORDS` words or more, some of which may be substituted.
     Items shorter than that must occur whole; items of fewer than six words
-    have no seed and are never found. Null and empty texts and rows without an
-    item id share nothing. Rows that repeat a ``doc_id`` count as one document.
+    have no seed and are never found. Null and empty texts share nothing. Rows
+    that repeat a ``doc_id`` count as one document, and so do rows without one;
+    the same holds for items.
     """
     ship_package(docs.sparkSession)
-    table = store(_seed_table(benchmark), "benchmark-seeds")
+    named = benchmark.where("text is not null").select("item_id", F.xxhash64("text").alias("item"), "text")
+    items = named.select("item", F.col("text").cast("binary")).distinct()
+    table = store(_seed_table(items), "benchmark-seeds")
     bits = table.select(F.col("seed").bitwiseAND((1 << _FILTER_BITS) - 1).alias("bit")).distinct().toPandas()["bit"]
     wanted = np.zeros(1 << _FILTER_BITS, bool)
     wanted[bits.to_numpy()] = True
@@ -132,7 +134,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     aligned = (
         hits.select("passage_no", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))
         .join(table, "seed")
-        .select("passage_no", "item_id", (F.col("place") - F.col("item_at")).alias("offset"))
+        .select("passage_no", "item", (F.col("place") - F.col("item_at")).alias("offset"))
         .distinct()
     )
 
@@ -143,17 +145,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 item = word_hashes(row.text).view(np.int64)
                 at, length, equal = best_overlap(row.passage, item, row.offset)
                 if length >= min(MIN_WORDS, len(item)):
-                    rows.append((row.doc_id, row.item_id, row.start + row.offset + at, at, length, equal))
-            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "item_start", "words", "equal_words"])
+                    rows.append((row.doc_id, row.item, row.start + row.offset + at, at, length, equal))
+            yield pd.DataFrame(rows, columns=["doc_id", "item", "start", "item_start", "words", "equal_words"])
 
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary")).distinct()
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = (
         aligned.join(passages.select("passage_no", "doc_id", "start", "passage"), "passage_no")
-        .join(items, "item_id")
-        .mapInPandas(
-            verify, f"doc_id {kind}, item_id long, start int, item_start int, words int, equal_words int"
-        )
+        .join(items, "item")
+        .mapInPandas(verify, f"doc_id {kind}, item long, start int, item_start int, words int, equal_words int")
+        .join(named.select("item", "item_id").distinct(), "item")
     )
     longest = F.max_by(
         F.struct("start", "item_start", "words", "equal_words"), F.struct("words", "equal_words", -F.col("start"))
@@ -162,9 +162,14 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that share a passage with ``benchmark``."""
-    found = benchmark_overlaps(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    """``docs`` without the documents that share a passage with ``benchmark``.
+
+    Rows are told apart by id and text, so a clean text stays if another one
+    shares its ``doc_id``, and texts without an id are searched like all others.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = benchmark_overlaps(keyed.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    return keyed.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row")
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
