@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -263,3 +264,13 @@ def test_contaminated_texts_are_dropped_whatever_their_ids(spark):
     assert {tuple(r) for r in kept.collect()} == {(None, "clean"), (1, "clean too"), (3, "clean as well")}
     found = decontamination.benchmark_overlaps(table, benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(None, 7), (1, None), (2, None), (3, 7)}
+
+
+def test_every_placement_of_substitutions_leaves_a_seed():
+    for length, substituted in [(13, 2), (15, 3), (16, 3), (20, 4)]:
+        item = np.arange(length, dtype=np.uint64)
+        for places in combinations(range(1, length - 1), substituted):
+            passage = item.copy()
+            passage[list(places)] += np.uint64(1000)
+            masks = range(len(decontamination.MASKS))
+            assert any((decontamination.seeds(item, k) == decontamination.seeds(passage, k)).any() for k in masks), places

@@ -15,8 +15,9 @@ from wakeline.llm.tables import store
 from wakeline.session import ship_package
 from wakeline.sources.tables import read_table
 
-#: Token positions that count, 1, and that are ignored, 0. Any 13 words with two substitutions match one of these.
-MASKS = ("111111", "11101011", "11001111")
+#: Token positions that count, 1, and that are ignored, 0. Wherever its substitutions lie, any overlap within the
+#: limits below matches one of these.
+MASKS = ("111111", "11101011", "11001111", "101100100011")
 #: Words that an overlap needs at least, and the share of them that must be equal.
 MIN_WORDS = 13
 MIN_SIMILARITY = 0.8
