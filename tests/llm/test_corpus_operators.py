@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from wakeline.llm import (
     decontamination,
@@ -51,9 +52,19 @@ def empty(docs):
     return docs.limit(0)
 
 
+def plain_fingerprint(text: str | None) -> int:
+    """SimHash of four-word shingles, bit by bit."""
+    words = [w.lower() for w in (text or "").split()]
+    if not words:
+        return 0
+    hashes = [xxh64_intdigest(" ".join(words[i : i + 4]).encode(), 42) for i in range(max(1, len(words) - 3))]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
 def test_near_duplicate_groups_equal_all_pairs(docs, empty):
     found = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
-    prints = {i: simhash.fingerprint(None if t is None else t.encode()) for i, t in enumerate(invented_texts())}
+    prints = {i: plain_fingerprint(t) for i, t in enumerate(invented_texts())}
+    assert {i: r.fingerprint % 2**64 for i, r in found.items()} == prints
     group = {i: i for i in prints}
     for _ in prints:
         for a in prints:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations, repeat
+from itertools import chain, combinations, repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -67,21 +67,49 @@ def _flips(bits: Iterable[int], radius: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _linked(codes: np.ndarray, distance: int) -> list[dict[str, int]]:
+def _linked(codes: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links that join all of ``codes`` within ``distance`` bits of each other: a spanning forest."""
-    codes = np.unique(codes).view(np.uint64)
+    codes = np.unique(codes)
     left = np.ones(len(codes), bool)
-    links, reached = [], []
+    reached: list[int] = []
     while left.any() or reached:
         if not reached:
             reached = [int(left.argmax())]
             left[reached[0]] = False
         at = reached.pop()
-        near = np.flatnonzero(left & (np.bitwise_count(codes ^ codes[at]) <= distance))
+        near = np.flatnonzero(left & (np.bitwise_count((codes ^ codes[at]).view(np.uint64)) <= distance))
         left[near] = False
         reached += near.tolist()
-        links += [{"a": int(codes[at].view(np.int64)), "b": int(b)} for b in codes[near].view(np.int64)]
-    return links
+        yield np.full(len(near), codes[at]), codes[near]
+
+
+def _bucket_links(batches: Iterator[pd.DataFrame], distance: int, direct: int) -> Iterator[pd.DataFrame]:
+    """Links within each bucket of entries ``bucket, fingerprint``, which come sorted by bucket.
+
+    Members of a bucket beyond ``direct`` come back linked to themselves only, so
+    that no more entries than that and a batch are held.
+    """
+    held, crowded = pd.DataFrame({"fingerprint": [], "bucket": []}, dtype=np.int64), None
+    for batch in chain(batches, [None]):
+        rows = pd.concat([held, batch])
+        if rows.empty:
+            continue
+        buckets, codes = rows["bucket"].to_numpy(), rows["fingerprint"].to_numpy()
+        starts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
+        ends = np.append(starts[1:], len(rows))
+        # the next batch may go on with the last bucket
+        complete = len(starts) - (batch is not None and ends[-1] - starts[-1] <= direct)
+        held = rows[starts[complete] :] if complete < len(starts) else rows[:0]
+        links = []
+        for k in np.flatnonzero((ends - starts > 1) | (buckets[starts] == crowded)):
+            members = codes[starts[k] : ends[k]]
+            if k < complete and (len(members) > direct or buckets[starts[k]] == crowded):
+                crowded = buckets[starts[k]]
+                links.append((members, members))
+            elif k < complete:
+                links += _linked(members, distance)
+        if links:
+            yield pd.DataFrame({"a": np.concatenate([a for a, _ in links]), "b": np.concatenate([b for _, b in links])})
 
 
 def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE, direct: int = DIRECT) -> DataFrame:
@@ -90,51 +118,35 @@ def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE, direct: i
     Two such fingerprints differ in at most half of ``distance`` bits in one of
     their 32-bit segments. Each fingerprint enters the table of a segment under
     every value within half of that again, so the two meet under a common
-    value, where their complete distance is verified. Buckets of two are
-    compared as they are, larger ones in one pass each that returns a spanning
+    value, where their complete distance is verified. The entries are sorted
+    into buckets once; each bucket is read in one pass that returns a spanning
     forest instead of all pairs. Members of a bucket beyond ``direct`` instead
     enter a table under every 64-bit value within half of ``distance`` and link
     to the smallest member there; this takes no pairs at all.
     """
-    ship_package(prints.sparkSession)
-    codes = prints.select("fingerprint").distinct()
+    spark = prints.sparkSession
+    ship_package(spark)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    codes = prints.select("fingerprint").distinct().repartition(parts)
     radius = (distance // 2 + 1) // 2
-    low, high = 0xFFFFFFFF, -0x100000000
-    balls = [(low, flip) for flip in _flips(range(32), radius)] + [(high, flip) for flip in _flips(range(32, 64), radius)]
-    ball = F.explode(F.array(*[F.struct(F.lit(s).alias("segment"), F.lit(f).alias("flip")) for s, f in balls]))
-    entries = codes.withColumn("ball", ball).select(
-        "fingerprint",
-        F.col("ball.segment").alias("segment"),
-        F.col("fingerprint").bitwiseAND(F.col("ball.segment")).bitwiseXOR(F.col("ball.flip")).alias("value"),
-    )
-    buckets = store(
-        entries.groupBy("segment", "value")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
-        .where("n > 1"),
-        "simhash-buckets",
+    low = F.col("fingerprint").bitwiseAND(0xFFFFFFFF)
+    high = F.shiftrightunsigned("fingerprint", 32)
+    flips = F.array(*map(F.lit, _flips(range(32), radius)))
+    # the 33rd bit of a bucket tells the segments apart
+    values = F.array(low, high.bitwiseXOR(F.lit(1 << 32)))
+    entries = codes.select("fingerprint", F.explode(values).alias("value")).select(
+        "fingerprint", F.explode(F.transform(flips, lambda flip: flip.bitwiseXOR(F.col("value")))).alias("bucket")
     )
-
-    def near(a: Column, b: Column) -> Column:
-        return F.bit_count(a.bitwiseXOR(b)) <= distance
-
-    @F.pandas_udf("array<struct<a:long,b:long>>")
-    def linked(members: pd.Series) -> pd.Series:
-        return pd.Series([_linked(np.asarray(m, np.int64), distance) for m in members])
-
-    pairs = buckets.where((F.col("n") == 2) & near(F.col("a"), F.col("b"))).select("a", "b")
-    crowded = buckets.where("n > 2").select("segment", "value", "n")
-    members = entries.join(crowded, ["segment", "value"])
-    forests = (
-        members.where(F.col("n") <= direct)
-        .groupBy("segment", "value")
-        .agg(F.collect_list("fingerprint").alias("members"))
-        .select(F.explode(linked("members")).alias("link"))
-        .select("link.a", "link.b")
+    found = store(
+        entries.repartition(parts, "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInPandas(lambda batches: _bucket_links(batches, distance, direct), "a long, b long"),
+        "simhash-links",
     )
     whole = F.explode(F.array(*map(F.lit, _flips(range(64), (distance + 1) // 2))))
     points = (
-        members.where(F.col("n") > direct)
-        .select("fingerprint")
+        found.where("a = b")
+        .select(F.col("a").alias("fingerprint"))
         .distinct()
         .withColumn("flip", whole)
         .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point"))
@@ -142,9 +154,9 @@ def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE, direct: i
     stars = (
         points.join(points.groupBy("point").agg(F.min("fingerprint").alias("b")), "point")
         .select(F.col("fingerprint").alias("a"), "b")
-        .where((F.col("a") != F.col("b")) & near(F.col("a"), F.col("b")))
+        .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance))
     )
-    return pairs.union(forests).union(stars).distinct()
+    return found.where("a != b").union(stars).distinct()
 
 
 def near_duplicates(
