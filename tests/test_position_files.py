@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import math
 import os
 import re
 from decimal import Decimal, InvalidOperation
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from wakeline.sources import position_files as pf
@@ -110,12 +113,32 @@ def test_csv_folder_reader(spark, scratch):
         (9, 86400, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 0.5, None, "fixed_gear"),
         (1252339803566, 1325376000, 4.0, 5.0, None, 3.0, 1.0, 2.0, -1.0, "a, b", "trawlers"),
     ]
-    bad = pf.rejected_lines(pf.classify_csv_folder(spark, scratch)).collect()
+    bad = pf.rejected_lines(pf.classify_csv_files(spark, scratch)).collect()
     assert [(r["field_count"], r["expected_fields"]) for r in bad] == [(5, 10)]
     with pytest.raises(Exception):
         pf.read_position_csv(spark, os.path.join(scratch, "missing")).count()
 
 
+def test_the_first_line_is_the_header_whatever_follows(spark, scratch):
+    # made-up files: repeated headers with a field too many or too few, odd endings, compression, several splits
+    names = "mmsi,timestamp,speed"
+    text = f"{names}\n1,10,2.5\n{names},\nmmsi,timestamp\n2,20,3\n"
+    files = {"a_1.csv": text.encode(), "b.txt": text.encode(), "c.csv.gz": gzip.compress(text.encode()), "d_2.csv.bz2": bz2.compress(text.encode())}
+    files["e.csv"] = (names + "\n" + "".join(f"{i},{i},1\n" for i in range(3000)) + f"{names},source\n").encode()
+    for name, content in files.items():
+        with open(os.path.join(scratch, name), "wb") as fh:
+            fh.write(content)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        found = pf.read_position_csv(spark, scratch).groupBy("gear").agg(F.count("speed"), F.sum("mmsi")).collect()
+        one = pf.read_position_csv(spark, os.path.join(scratch, "b.txt")).count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {tuple(r) for r in found} == {(g, 2, 3) for g in ("a", "b.txt", "c", "d")} | {("e", 3000, 3000 * 2999 // 2)}
+    assert one == 2
+
+
 def test_numbers_are_read_as_written(spark):
     # made-up lines for the test: fractions near an integer, and texts that only look like numbers
     lines = ["mmsi,timestamp,speed", "7.0000001,10.9999999,1.5d", "7.0,10,Infinity", "7,1e1,2.", "8,11,nan"]

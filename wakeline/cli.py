@@ -4,6 +4,7 @@
     spark-submit wakeline/cli.py train --features s3://b/aggregated/ --models s3://b/models/
     spark-submit wakeline/cli.py score --features s3://b/aggregated/ --models s3://b/models/ --output s3://b/out/
     spark-submit wakeline/cli.py explore --positions s3://b/positions/ --output s3://b/explore/
+    spark-submit wakeline/cli.py explore-csv --input s3://b/raw/ --output s3://b/explore/
     spark-submit wakeline/cli.py stream-features --input s3://b/incoming/ --output s3://b/daily/ --checkpoint s3://b/ckpt/
     spark-submit wakeline/cli.py stream-requests --input s3://b/requests/ --models s3://b/models/ --output s3://b/scores/ --checkpoint s3://b/ckpt-req/
 """
@@ -59,6 +60,11 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("--output", required=True)
     e.add_argument("--grid-size", type=float, default=1.0)
 
+    c = sub.add_parser("explore-csv", help="compare groupings per raw CSV file and write previews")
+    c.add_argument("--input", required=True, help="a CSV file, or a folder of them")
+    c.add_argument("--output", required=True)
+    c.add_argument("--grid-size", type=float, default=1.0)
+
     r = sub.add_parser("report", help="run one report over a folder of tables and save it as Parquet")
     r.add_argument("--name", required=True,
                    help="report as module.function of wakeline.plans, e.g. quality.daily_totals")
@@ -138,6 +144,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "explore":
         positions = spark.read.parquet(args.positions)
         jobs.exploration_job(spark, positions, args.output, args.grid_size).show(truncate=False)
+    elif args.command == "explore-csv":
+        jobs.explore_csv_job(spark, args.input, args.output, args.grid_size).show(1000, truncate=False)
     elif args.command == "report":
         report(args.name)(spark, args.tables).write.mode("overwrite").parquet(args.output)
     elif args.command in ("stream-flags", "stream-requests"):

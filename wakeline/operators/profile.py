@@ -114,6 +114,43 @@ def approx_compare_groupings(
     return _unpivot_groupings(one_row)
 
 
+def compare_groupings_by_file(rows: DataFrame, files: DataFrame, grid_size: float = 1.0) -> DataFrame:
+    """Per file of ``files``, how far rolling up its ``rows`` by vessel, date and cell shrinks them.
+
+    One ``GROUPING SETS`` aggregate counts the rows and distinct keys of all
+    files. Each count leaves out rows that lack one of its own values; a file
+    without rows has counts of 0 and no shares.
+    """
+    known = F.col("mmsi").isNotNull()
+    keys = rows.select(
+        "file_name",
+        "mmsi",
+        F.when(known, utc_date("timestamp")).alias("date"),
+        *[F.when(known, grid_floor(c, grid_size)).alias(f"grid_{c}") for c in ("lat", "lon")],
+    )
+    of_file, cell = ["file_name"], ["grid_lat", "grid_lon"]
+    sets = [of_file, [*of_file, "mmsi"], [*of_file, "mmsi", "date"], [*of_file, "mmsi", *cell], [*of_file, *cell]]
+    grouped = keys.groupingSets(sets, "file_name", "mmsi", "date", *cell).agg(
+        F.grouping_id().alias("_gid"), F.count("*").alias("_n")
+    )
+    m, d, la, lo = (F.col(c).isNotNull() for c in ("mmsi", "date", *cell))
+    # grouping_id bits are (file_name, mmsi, date, grid_lat, grid_lon), 1 = not grouped
+    gid = F.col("_gid")
+    counts = grouped.groupBy("file_name").agg(
+        F.sum(F.when(gid == 15, F.col("_n"))).alias("rows"),
+        F.count_if((gid == 7) & m).alias("vessels"),
+        F.count_if((gid == 3) & d).alias("vessel_dates"),
+        F.count_if((gid == 4) & m & la & lo).alias("vessel_cells"),
+        F.sum(F.when((gid == 3) & d, F.col("_n"))).alias("_dated"),
+        F.count_if((gid == 12) & la & lo).alias("occupied_cells"),
+    )
+    names = ["rows", "vessels", "vessel_dates", "vessel_cells", "occupied_cells"]
+    filled = files.select("file_name").distinct().join(counts, "file_name", "left").fillna(0, names)
+    shares = [safe_ratio(F.col(f"{n}s"), F.col("rows")).alias(f"{n}_share") for n in ("vessel", "vessel_date", "vessel_cell")]
+    mean = safe_ratio(F.col("_dated"), F.col("vessel_dates")).alias("mean_positions_per_day")
+    return filled.select("file_name", *names[:4], *shares, mean, "occupied_cells")
+
+
 def _cells(positions: DataFrame) -> DataFrame:
     return positions.where(
         F.col("mmsi").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()

@@ -17,7 +17,7 @@ from wakeline.functions.lineage import materialize
 from wakeline.operators import anomalies, features, profile
 from wakeline.schema import MODEL_RECORD_FILE
 from wakeline.sources import fs, publish
-from wakeline.sources.position_files import read_position_csv
+from wakeline.sources.position_files import file_names, read_position_csv
 
 log = logging.getLogger(__name__)
 
@@ -165,9 +165,19 @@ def exploration_job(
     seed: int = 42,
 ) -> DataFrame:
     """Cap the input, compare the three groupings, and save five-row previews as CSV."""
+    _log_profile(positions)
+    used = materialize(profile.cap_rows(positions, cap, seed))
+    _write_previews(used, output_dir, grid_size)
+    return profile.compare_groupings(used, grid_size)
+
+
+def _log_profile(positions: DataFrame) -> None:
     prof = profile.dataset_profile(positions).first()
     log.info("exploring %s rows from %s vessels", prof["rows"], prof["vessels"])
-    used = materialize(profile.cap_rows(positions, cap, seed))
+
+
+def _write_previews(used: DataFrame, output_dir: str, grid_size: float) -> None:
+    """Write the first five rows of the vessel, vessel-date and vessel-cell rollups as CSV."""
     previews = {
         "sample_vessel_agg.csv": profile.preview(features.vessel_summary(used), ["mmsi"]),
         "sample_time_agg.csv": profile.preview(features.vessel_date_summary(used), ["mmsi", "date"]),
@@ -177,4 +187,17 @@ def exploration_job(
     }
     for name, df in previews.items():
         publish.write_table(df, fs.join(output_dir, name), single_file=True)
-    return profile.compare_groupings(used, grid_size)
+
+
+def explore_csv_job(spark: SparkSession, input_path: str, output_dir: str, grid_size: float = 1.0) -> DataFrame:
+    """Compare the three groupings for each raw CSV file, and save five-row previews as CSV.
+
+    ``input_path`` is a file or a folder, of which every file is read, compressed
+    or not; a missing path fails the job. All rows are used. Returns one row per
+    file, named by its full path.
+    """
+    files = file_names(spark, input_path)
+    rows = materialize(read_position_csv(spark, input_path))
+    _log_profile(rows)
+    _write_previews(rows, output_dir, grid_size)
+    return profile.compare_groupings_by_file(rows, files, grid_size)

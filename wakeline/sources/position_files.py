@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.lineage import spread
+from wakeline.functions.lineage import materialize, spread
 from wakeline.schema import POSITION_COLUMNS, POSITION_MEASURES
 
 # Column names a header line may hold.
@@ -49,9 +49,9 @@ def split_fields(line: Column) -> Column:
 
 
 def gear_of(file_name: Column) -> Column:
-    """Gear type from a file path: base name without ``.csv`` and a trailing ``_N``."""
+    """Gear type from a file path: base name without ``.csv``, a compression ending and a trailing ``_N``."""
     base = F.regexp_extract(file_name, r"([^/\\]*)$", 1)
-    stem = F.regexp_replace(base, r"(?i)\.csv(\.gz)?$", "")
+    stem = F.regexp_replace(base, r"(?i)\.csv(\.\w+)?$", "")
     return F.regexp_replace(stem, r"_[0-9]+$", "")
 
 
@@ -196,40 +196,40 @@ def quarantine_position_lines(position_lines: DataFrame) -> DataFrame:
     return rejected_lines(classify_lines(lines, headers))
 
 
-def _is_header_like(fields: Column) -> Column:
-    return F.array_contains(fields, "mmsi") & F.array_contains(fields, "timestamp")
+def classify_csv_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of every file under ``paths``, classified as in :func:`classify_lines`.
 
-
-def classify_csv_folder(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Lines of every CSV file under ``paths``, classified as in :func:`classify_lines`.
-
-    Lines are read as text with their file path; line numbers are not known
-    for raw files and are NULL. A file's header is its longest line that names the
-    vessel id and time columns (a data line never does), whatever other columns
-    it has; repeats of it are skipped and truncated repeats rejected.
-    A missing path fails the read.
+    A path is a file or a folder; all files in a folder are read, whatever
+    their names end in, and compressed ones as if they were not. Lines are read
+    as text with their file path; line numbers are not known for raw files and
+    are NULL. A file's header is its first line. A missing path fails the read.
     """
-    if isinstance(paths, str):
-        paths = [paths]
     raw = (
         spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.{csv,CSV,csv.gz,CSV.gz}")
         .text(paths)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_start"),
             F.lit(None).cast("int").alias("line_no"),
             F.col("value").alias("text"),
         )
     )
-    body = strip_cr(F.col("text"))
+    # ids grow in reading order, and the split at a file's start is read from its first line on
     headers = (
-        raw.where(_is_header_like(split_fields(body)))
+        raw.where("_start = 0")
+        .withColumn("_order", F.monotonically_increasing_id())
         .groupBy("file_name")
-        .agg(F.max_by(body, F.struct(F.size(split_fields(body)), body)).alias("_header"))
+        .agg(F.min_by(strip_cr(F.col("text")), "_order").alias("_header"))
     )
-    return classify_lines(raw, headers)
+    return classify_lines(raw.drop("_start"), materialize(headers))
 
 
 def read_position_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Typed position rows of every CSV file under ``paths``, bound by header name."""
-    return accepted_rows(classify_csv_folder(spark, paths))
+    return accepted_rows(classify_csv_files(spark, paths))
+
+
+def file_names(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``file_name`` of every file under ``paths``, empty ones included; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return files.select(F.col("_metadata.file_path").alias("file_name"))
