@@ -57,10 +57,6 @@ def with_day(df: DataFrame) -> DataFrame:
     return df.withColumn("date_float_ts", day_float_ts(day)).withColumn("date", utc_date("timestamp"))
 
 
-def _mean(c: str):
-    return F.avg(c)
-
-
 def vessel_day_features(positions: DataFrame) -> DataFrame:
     """Twenty measures per vessel and UTC day: the daily feature table.
 
@@ -84,18 +80,18 @@ def daily_measures() -> list:
         F.min("timestamp").alias("first_timestamp_of_day"),
         F.max("timestamp").alias("last_timestamp_of_day"),
         F.count("mmsi").alias("position_count"),
-        _mean("speed").alias("avg_speed"),
+        F.avg("speed").alias("avg_speed"),
         F.stddev_samp("speed").alias("speed_std"),
         F.min("speed").alias("min_speed"),
         F.max("speed").alias("max_speed"),
-        _mean("course").alias("avg_course"),
+        F.avg("course").alias("avg_course"),
         F.stddev_samp("course").alias("course_std"),
         (F.max("course") - F.min("course")).alias("course_range"),
-        _mean("distance_from_shore").alias("avg_distance_from_shore"),
-        _mean("distance_from_port").alias("avg_distance_from_port"),
-        _mean("is_fishing").alias("avg_fishing_indicator"),
-        _mean("lat").alias("avg_lat"),
-        _mean("lon").alias("avg_lon"),
+        F.avg("distance_from_shore").alias("avg_distance_from_shore"),
+        F.avg("distance_from_port").alias("avg_distance_from_port"),
+        F.avg("is_fishing").alias("avg_fishing_indicator"),
+        F.avg("lat").alias("avg_lat"),
+        F.avg("lon").alias("avg_lon"),
         F.min("lat").alias("min_lat"),
         F.max("lat").alias("max_lat"),
         F.min("lon").alias("min_lon"),
@@ -108,13 +104,13 @@ def vessel_summary(positions: DataFrame) -> DataFrame:
     p = clean_measures(positions).where(F.col("mmsi").isNotNull())
     return p.groupBy("mmsi").agg(
         F.count("*").alias("position_count"),
-        _mean("speed").alias("avg_speed"),
+        F.avg("speed").alias("avg_speed"),
         F.stddev_samp("speed").alias("speed_std"),
         F.min("speed").alias("min_speed"),
         F.max("speed").alias("max_speed"),
-        _mean("course").alias("avg_course"),
-        _mean("lat").alias("avg_lat"),
-        _mean("lon").alias("avg_lon"),
+        F.avg("course").alias("avg_course"),
+        F.avg("lat").alias("avg_lat"),
+        F.avg("lon").alias("avg_lon"),
         F.min("lat").alias("min_lat"),
         F.max("lat").alias("max_lat"),
         F.min("lon").alias("min_lon"),
@@ -133,11 +129,11 @@ def vessel_date_summary(positions: DataFrame) -> DataFrame:
     )
     return p.groupBy("mmsi", utc_date("timestamp").alias("date")).agg(
         F.count("*").alias("position_count"),
-        _mean("speed").alias("avg_speed"),
+        F.avg("speed").alias("avg_speed"),
         F.stddev_samp("speed").alias("speed_std"),
-        _mean("course").alias("avg_course"),
-        _mean("lat").alias("avg_lat"),
-        _mean("lon").alias("avg_lon"),
+        F.avg("course").alias("avg_course"),
+        F.avg("lat").alias("avg_lat"),
+        F.avg("lon").alias("avg_lon"),
     )
 
 
@@ -160,9 +156,9 @@ def vessel_cell_summary(positions: DataFrame, grid_size: float = 1.0) -> DataFra
     p = with_grid_cell(p, grid_size)
     out = p.groupBy("mmsi", "grid_lat", "grid_lon").agg(
         F.count("*").alias("position_count"),
-        _mean("speed").alias("avg_speed"),
+        F.avg("speed").alias("avg_speed"),
         F.stddev_samp("speed").alias("speed_std"),
-        _mean("course").alias("avg_course"),
+        F.avg("course").alias("avg_course"),
         F.min("timestamp").alias("_first"),
         F.max("timestamp").alias("_last"),
     )

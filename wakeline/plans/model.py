@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wakeline.forest import RandomCutForest
 from wakeline.functions.lineage import materialize
-from wakeline.operators import anomalies, features, fleets, requests, tuning
+from wakeline.operators import anomalies, backtest, drift, features, fleets, requests, tuning
 from wakeline.plans import jobs
 from wakeline.sources import fs, publish
 from wakeline.sources.tables import read_positions, read_table, table_path
@@ -168,3 +168,15 @@ def tune_forest_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
     daily = features.vessel_day_features(read_positions(spark, base_dir))
     consensus = review_label_consensus(spark, base_dir)
     return tuning.tune_forest(anomalies.feature_vectors(daily), consensus)
+
+
+def monthly_backtest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month's flags by a forest trained on earlier vessel-days, against reviewers' verdicts."""
+    daily = features.vessel_day_features(read_positions(spark, base_dir))
+    return backtest.monthly_backtest(daily, review_label_consensus(spark, base_dir))
+
+
+def request_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month and feature, how far requested values are from the vessel-days trained on."""
+    daily = features.vessel_day_features(read_positions(spark, base_dir))
+    return drift.request_drift(parse_score_requests(spark, base_dir), daily)
