@@ -9,6 +9,7 @@ from wakeline.forest.backtest import forest_of, grow_before
 from wakeline.functions.columns import count_where, float_ts_date, safe_ratio
 from wakeline.functions.lineage import materialize
 from wakeline.operators.anomalies import feature_vectors
+from wakeline.sources import fs
 
 COLUMNS = (
     "month date, training_days long, scored_days long, flagged long, labelled_positive long, labelled_negative long,"
@@ -32,7 +33,10 @@ def monthly_backtest(
     months = sorted(r.month for r in days.select("month").distinct().collect())[1:]
     if not months:
         return spark.createDataFrame([], COLUMNS)
-    nodes = materialize(grow_before(days, months, trees, samples, seed))
+    # a folder per month, so that each month reads its own forest only
+    forests = fs.work_dir(spark, "monthly-forests")
+    grow_before(days, months, trees, samples, seed).write.partitionBy("forest_month").parquet(forests)
+    nodes = spark.read.parquet(forests)
     verdicts = consensus.select("mmsi", "day", F.col("is_anomaly").alias("verdict"))
     found = []
     for month in months:

@@ -9,12 +9,13 @@ from __future__ import annotations
 import json
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.forest import RandomCutForest, RandomCutForestModel
 from wakeline.functions.lineage import materialize
-from wakeline.operators import anomalies, features, profile
+from wakeline.operators import anomalies, features, fishing, gears, profile
 from wakeline.schema import MODEL_RECORD_FILE
 from wakeline.sources import fs, publish
 from wakeline.sources.position_files import file_names, read_position_csv
@@ -201,3 +202,57 @@ def explore_csv_job(spark: SparkSession, input_path: str, output_dir: str, grid_
     _log_profile(rows)
     _write_previews(rows, output_dir, grid_size)
     return profile.compare_groupings_by_file(rows, files, grid_size)
+
+
+FISHING_DIR = "fishing_detector"
+GEAR_DIR = "gear_classifier"
+
+
+def train_fishing_detector_job(spark: SparkSession, positions: DataFrame, model_dir: str) -> DataFrame:
+    """Train and save the fishing detector with its held-out quality; return every report scored.
+
+    The detector goes to ``fishing_detector`` under ``model_dir``, accuracy,
+    precision and recall on the held-out vessels' labelled reports to
+    ``fishing_detector.json`` beside it.
+    """
+    labelled = materialize(fishing.labelled_reports(positions))
+    detector = fishing.train_fishing_detector(labelled.where("NOT held_out"))
+    detector.write().overwrite().save(fs.join(model_dir, FISHING_DIR))
+    tried = fishing.detect_fishing(labelled.where("held_out"), detector)
+    quality = anomalies.evaluate(tried.withColumn("fishes", F.col("predicted") == 1), "label", "fishes").first()
+    fs.write_text(spark, fs.join(model_dir, f"{FISHING_DIR}.json"), json.dumps(quality.asDict(), indent=2))
+    log.info("trained the fishing detector; on held-out vessels: %s", quality.asDict())
+    vessels = labelled.groupBy("mmsi").agg(F.first("held_out").alias("held_out"))
+    return fishing.detect_fishing(positions, detector).join(vessels, "mmsi", "left").select(
+        "mmsi",
+        "timestamp",
+        fishing.fishing_label().alias("label"),
+        F.coalesce("held_out", F.lit(False)).alias("held_out"),
+        "fishing_score",
+        "predicted",
+    )
+
+
+def fishing_events_job(positions: DataFrame, model_dir: str) -> DataFrame:
+    """Fishing events of all vessels, with the saved detector where reports have no label. Never retrains."""
+    detector = PipelineModel.load(fs.join(model_dir, FISHING_DIR))
+    judged = fishing.detect_fishing(positions, detector).withColumn("label", fishing.fishing_label())
+    return fishing.fishing_events(judged)
+
+
+def classify_vessel_gear_job(spark: SparkSession, positions: DataFrame, model_dir: str) -> DataFrame:
+    """Train and save the gear classifier with its held-out accuracy per gear; return every vessel's likely gear.
+
+    The classifier goes to ``gear_classifier`` under ``model_dir``, vessels and
+    accuracy per gear to ``gear_classifier.json`` beside it.
+    """
+    vessels = materialize(gears.with_holdout(gears.vessel_tracks(positions)))
+    classifier = gears.train_gear_classifier(vessels.where((F.col("gear") != gears.UNKNOWN) & ~F.col("held_out")))
+    classifier.write().overwrite().save(fs.join(model_dir, GEAR_DIR))
+    judged = materialize(gears.classify_gear(vessels, classifier))
+    right = F.avg((F.col("gear") == F.col("predicted_gear")).cast("double"))
+    quality = judged.where("held_out").groupBy("gear").agg(F.count(F.lit(1)).alias("vessels"), right.alias("accuracy"))
+    found = {r.gear: {"vessels": r.vessels, "accuracy": r.accuracy} for r in quality.collect()}
+    fs.write_text(spark, fs.join(model_dir, f"{GEAR_DIR}.json"), json.dumps(found, indent=2))
+    log.info("trained the gear classifier; on held-out vessels: %s", found)
+    return judged.select("mmsi", "gear", "held_out", "predicted_gear", "confidence")
