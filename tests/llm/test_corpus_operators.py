@@ -21,6 +21,7 @@ from wakeline.llm import (
     sharding,
     simhash,
     substrings,
+    tables,
     toxicity,
     url_filter,
 )
@@ -285,3 +286,10 @@ def test_every_placement_of_substitutions_leaves_a_seed():
             passage[list(places)] += np.uint64(1000)
             masks = range(len(decontamination.MASKS))
             assert any((decontamination.seeds(item, k) == decontamination.seeds(passage, k)).any() for k in masks), places
+
+
+def test_a_repeated_id_adds_one_training_text(spark):
+    table = spark.createDataFrame([(0, f"t{i}") for i in range(50)] + [(1, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (0, 1), (1, 0)], "doc_id long, toxic int")
+    found = {tuple(r) for r in tables.training_sample(table, labels, "toxic", 10).collect()}
+    assert found == {(0, "t0", 1.0), (1, None, 0.0)}

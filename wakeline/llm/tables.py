@@ -37,7 +37,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     """At most ``most`` labelled documents outside the held-out third, as ``doc_id, text, label``.
 
     The ids with the smallest hashes are taken, so a rerun trains on the same
-    rows. Only these ids are broadcast: ``most`` bounds their size.
+    rows. Only these ids are broadcast: ``most`` bounds their size. An id that
+    repeats adds one text, the first by code point.
     """
     chosen = (
         labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -46,7 +47,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(most)
     )
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return found.groupBy("doc_id").agg(F.min("text").alias("text"), F.first("label").alias("label"))
 
 
 def with_running_totals(
