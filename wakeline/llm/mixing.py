@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wakeline.functions.lineage import spread
 from wakeline.llm.tables import store, with_running_totals, word_count
 from wakeline.sources.tables import read_table
 
@@ -16,7 +17,7 @@ MAX_REPEATS = 3
 #: Words in a block. A source's words miss its target by about half a block at most.
 BLOCK_WORDS = 64
 BLOCKS_PER_SHARD = 4096
-#: Slots generated by one task row, so that no array grows with a source.
+#: Slots generated from one row, so that no array grows with a source.
 _RUN = 4096
 
 
@@ -74,8 +75,8 @@ class Mix:
 
     ``documents`` has the input's columns with ``size``, ``source_no``,
     ``place`` (row number within the source) and ``start`` (first word within
-    the source). ``slots`` has one row per block of the mix: ``shard``,
-    ``slot`` within it, ``source_no`` and ``block``.
+    the source). ``slots`` has one row per block of the mix: the output
+    ``shard`` that takes it, ``source_no`` and ``block``.
     """
 
     documents: DataFrame
@@ -84,25 +85,50 @@ class Mix:
     block_words: int
 
     def pieces(self) -> DataFrame:
-        """The drawn part of each document and block: ``source_no, place, first, words, times``.
+        """The drawn part of each document and block: ``source_no, place, first, words, times, first_shard``.
 
-        ``first`` counts words from the document's start.
+        ``first`` counts words from the document's start; ``first_shard`` is
+        the lowest output shard that takes the block.
         """
         length = self.block_words
         start, end = F.col("start"), F.col("start") + F.col("size")
-        times = self.slots.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
-        spread = (
+        times = self.slots.groupBy("source_no", "block").agg(
+            F.count(F.lit(1)).alias("times"), F.min("shard").alias("first_shard")
+        )
+        blocks = (
             self.documents.where("size > 0")
             .select("source_no", "place", "start", "size")
             .withColumn("block", F.explode(F.sequence(F.floor(start / length), F.floor((end - 1) / length))))
         )
         first = F.greatest(start, F.col("block") * length)
         last = F.least(end, (F.col("block") + 1) * length)
-        return spread.join(times, ["source_no", "block"]).select(
-            "source_no", "place", (first - start).alias("first"), (last - first).alias("words"), "times"
+        return blocks.join(times.hint("merge"), ["source_no", "block"]).select(
+            "source_no", "place", (first - start).alias("first"), (last - first).alias("words"), "times", "first_shard"
         )
 
 
+def shard_counts(quotas: DataFrame, blocks_per_shard: int = BLOCKS_PER_SHARD, seed: int = 42) -> DataFrame:
+    """How many blocks each output shard takes from each source: ``source_no, shard, count``.
+
+    ``quotas`` has ``source_no`` and ``slots``, the blocks wanted of the source
+    in all. One permutation deals all slots to the shards, so a shard's counts
+    are a multinomial draw, conditioned on the sources' totals.
+    """
+    before = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (
+        quotas.where("slots > 0")
+        .withColumn("earlier", F.coalesce(F.sum("slots").over(before), F.lit(0)))
+        .withColumn("all_slots", F.sum("slots").over(Window.partitionBy(F.lit(0))))
+        .withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / _RUN))))
+    )
+    last = F.least(F.col("slots"), (F.col("run") + 1) * _RUN) - 1
+    slots = spread(runs, always=True).withColumn("slot", F.explode(F.sequence(F.col("run") * _RUN, last)))
+    dealt = permuted(F.col("earlier") + F.col("slot"), F.col("all_slots"), F.lit(seed))
+    return slots.groupBy("source_no", F.floor(dealt / blocks_per_shard).alias("shard")).agg(
+        F.count(F.lit(1)).alias("count")
+    )
+
+
 def plan_mix(
     docs: DataFrame,
     weights: tuple[int, ...] = WEIGHTS,
@@ -114,12 +140,11 @@ def plan_mix(
     """Plan a mix of ``docs`` (``doc_id, source, size`` in words) by each source's target share.
 
     Each source's documents are laid end to end and cut into blocks of
-    ``block_words`` words. Each source gets as many slots of the output as its
-    target needs, and one permutation of all slots deals them to the output
-    shards: a shard's source counts are a multinomial draw, conditioned on the
-    sources' totals. A source's slots run through its blocks in a new
-    pseudorandom order on each pass, so none is drawn more than ``max_repeats``
-    times. Documents without words are never drawn.
+    ``block_words`` words. :func:`shard_counts` draws how many blocks each
+    output shard takes from each source. The shards take them one after another
+    from the source's blocks, which run in a new pseudorandom order on each
+    pass, so none is drawn more than ``max_repeats`` times. Documents without
+    words are never drawn.
     """
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = store(source_targets(sizes, weights, max_repeats), "mix-sources")
@@ -129,35 +154,20 @@ def plan_mix(
     totals = {"place": F.lit(1), "start": F.col("size")}
     placed = store(with_running_totals(named, "source_no", ["doc_id", "size"], totals), "mix-documents")
 
-    slots_before = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
     quotas = (
         sources.where("source_size > 0")
         .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
         .withColumn("slots", F.round(F.col("target") / F.col("source_size") * F.col("blocks")).cast("long"))
-        .withColumn("earlier", F.coalesce(F.sum("slots").over(slots_before), F.lit(0)))
-        .withColumn("all_slots", F.sum("slots").over(Window.partitionBy(F.lit(0))))
+        .select("source_no", "blocks", "slots")
     )
-    draw = (
-        quotas.where("slots > 0")
-        .withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / _RUN))))
-        .repartition("source_no", "run")
-        .withColumn(
-            "draw",
-            F.explode(F.sequence(F.col("run") * _RUN, F.least(F.col("slots"), (F.col("run") + 1) * _RUN) - 1)),
-        )
+    counts = store(shard_counts(quotas, blocks_per_shard, seed), "mix-counts")
+    shares = with_running_totals(counts, "source_no", ["shard"], {"first_draw": F.col("count")})
+    draws = spread(shares.join(quotas, "source_no"), always=True).withColumn(
+        "draw", F.explode(F.sequence(F.col("first_draw"), F.col("first_draw") + F.col("count") - 1))
     )
     turn, index = F.floor(F.col("draw") / F.col("blocks")), F.col("draw") % F.col("blocks")
-    slot = permuted(F.col("earlier") + F.col("draw"), F.col("all_slots"), F.lit(seed))
-    slots = draw.select(
-        "source_no",
-        permuted(index, F.col("blocks"), F.lit(seed), F.col("source_no"), turn).alias("block"),
-        slot.alias("_slot"),
-    ).select(
-        F.floor(F.col("_slot") / blocks_per_shard).alias("shard"),
-        (F.col("_slot") % blocks_per_shard).alias("slot"),
-        "source_no",
-        "block",
-    )
+    block = permuted(index, F.col("blocks"), F.lit(seed), F.col("source_no"), turn)
+    slots = draws.select("source_no", "shard", block.alias("block"))
     return Mix(placed, sources, slots, block_words)
 
 
@@ -202,13 +212,21 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many words of each document a mix of all sources to their target weights takes."""
+    """How many words of each document a mix of all sources to their target weights takes.
+
+    ``first_shard`` is the lowest output shard that takes any of them.
+    """
     docs = read_table(spark, base_dir, "documents")
     sized = store(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
     mix = plan_mix(sized)
-    taken = mix.pieces().groupBy("source_no", "place").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
+    taken = (
+        mix.pieces()
+        .groupBy("source_no", "place")
+        .agg(F.sum(F.col("words") * F.col("times")).alias("taken"), F.min("first_shard").alias("first_shard"))
+    )
     return (
-        mix.documents.join(taken, ["source_no", "place"], "left")
+        mix.documents.join(taken.hint("merge"), ["source_no", "place"], "left")
         .join(mix.sources.select("source_no", "source_size", "target"), "source_no")
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        .withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
+        .select("doc_id", "size", "source_size", "target", "taken", "first_shard")
     )
