@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from conftest import data_dir
 from wakeline.llm import (
     decontamination,
     hamming_search,
@@ -293,3 +294,57 @@ def test_a_repeated_id_adds_one_training_text(spark):
     labels = spark.createDataFrame([(0, 1), (0, 1), (1, 0)], "doc_id long, toxic int")
     found = {tuple(r) for r in tables.training_sample(table, labels, "toxic", 10).collect()}
     assert found == {(0, "t0", 1.0), (1, None, 0.0)}
+
+
+def plain_overlap(passage: list[int], item: list[int], offset: int) -> tuple[int, int, int]:
+    """The longest similar overlap by trying every start and end."""
+    equal = {i for i in range(len(item)) if 0 <= i + offset < len(passage) and item[i] == passage[i + offset]}
+    best = (0, 0, 0)
+    for a in sorted(equal):
+        for b in sorted(e for e in equal if e >= a):
+            same = sum(a <= e <= b for e in equal)
+            if 5 * same >= 4 * (b - a + 1) and b - a + 1 > best[1]:
+                best = (a, b - a + 1, same)
+    return best
+
+
+def test_longest_overlap_equals_a_search_of_all():
+    rng = random.Random(8)
+    for _ in range(300):
+        item = [rng.randint(0, 2) for _ in range(rng.randint(8, 30))]
+        passage = [w if rng.random() < 0.7 else 9 for w in [5] * rng.randint(0, 4) + item]
+        offset = rng.randint(-3, 6)
+        assert decontamination.best_overlap(np.array(passage), np.array(item), offset) == plain_overlap(passage, item, offset)
+    long = np.arange(50_000)
+    assert decontamination.best_overlap(long, long, 0) == (0, 50_000, 50_000)
+
+
+def test_benchmark_texts_of_any_length_are_found(spark):
+    long = " ".join(f"n{i}" for i in range(50_000))
+    texts = ["Is it so? Yes, it is.", "it so is", f"before {long}", None, "it is"]
+    table = spark.createDataFrame([*enumerate(texts), (None, "IT IS")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "is it so"), (2, "it is"), (3, long), (4, "?!")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.start, r.words, r.equal_words) for r in decontamination.benchmark_overlaps(table, benchmark).collect()}
+    assert found == {(0, 1): (0, 3, 3), (0, 2): (4, 2, 2), (2, 3): (1, 50_000, 50_000), (4, 2): (0, 2, 2), (None, 2): (0, 2, 2)}
+
+
+def test_sources_are_drawn_for_each_output_shard(spark, docs):
+    slots = {0: 5000, 1: 3000, 2: 0, 3: 2001}
+    quotas = spark.createDataFrame(list(slots.items()), "source_no int, slots long")
+    drawn = {(r.shard, r.source_no): r["count"] for r in mixing.shard_counts(quotas, 1000).collect()}
+    assert {s: sum(n for (_, source), n in drawn.items() if source == s) for s in slots} == slots
+    assert [sum(n for (shard, _), n in drawn.items() if shard == s) for s in range(11)] == [1000] * 10 + [1]
+    firsts = [drawn[shard, 0] for shard in range(10)]
+    assert len(set(firsts)) > 3 and all(420 < n < 580 for n in firsts)
+    sized = docs.select("doc_id", "source", tables.word_count(F.col("text")).alias("size"))
+    mix = mixing.plan_mix(sized, block_words=16, blocks_per_shard=50)
+    per_shard = Counter(r.shard for r in mix.slots.collect())
+    assert len(per_shard) > 5 and set(list(per_shard.values())) <= {50, per_shard[max(per_shard)]}
+
+
+def test_the_source_mix_of_the_tables(spark):
+    found = mixing.source_mix(spark, data_dir("sf0.001"))
+    assert found.columns == ["doc_id", "size", "source_size", "target", "taken", "first_shard"]
+    rows = found.collect()
+    assert all(r.taken <= 3 * r.size and (r.first_shard is None) == (r.taken == 0) for r in rows)
+    assert sum(r.taken for r in rows) == pytest.approx(sum(r["size"] for r in rows), rel=0.02)

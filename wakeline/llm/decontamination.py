@@ -18,6 +18,8 @@ from wakeline.sources.tables import read_table
 #: Token positions that count, 1, and that are ignored, 0. Wherever its substitutions lie, any overlap within the
 #: limits below matches one of these.
 MASKS = ("111111", "11101011", "11001111", "101100100011")
+#: Texts of fewer words than the first mask are looked up whole, by a mask of their own length.
+_WHOLE = tuple("1" * n for n in range(1, len(MASKS[0])))
 #: Words that an overlap needs at least, and the share of them that must be equal.
 MIN_WORDS = 13
 MIN_SIMILARITY = 0.8
@@ -36,7 +38,7 @@ def word_hashes(text: bytes | None) -> np.ndarray:
 
 def seeds(words: np.ndarray, mask_no: int) -> np.ndarray:
     """Hash of the words under a mask at each place where the whole mask fits."""
-    mask = MASKS[mask_no]
+    mask = (*MASKS, *_WHOLE)[mask_no]
     n = max(0, len(words) - len(mask) + 1)
     out = np.full(n, mask_no + 1, np.uint64)
     for at in (i for i, kept in enumerate(mask) if kept == "1"):
@@ -48,34 +50,45 @@ def seeds(words: np.ndarray, mask_no: int) -> np.ndarray:
 def best_overlap(passage: np.ndarray, item: np.ndarray, offset: int) -> tuple[int, int, int]:
     """Start in ``item``, length and equal words of the longest overlap that is similar enough.
 
-    ``offset`` is where the item's first word would lie in the passage. The
+    ``offset`` is where the item's first word would lie in the passage; they must meet there. The
     overlap starts and ends with equal words, and :data:`MIN_SIMILARITY` of
     its words are equal; of overlaps equally long the first is taken.
+
+    Each equal word adds to a running score and each step costs
+    :data:`MIN_SIMILARITY` of it, so an overlap is similar enough if the score
+    hardly falls from its start to its end. The farthest such start is the
+    first place where the lowest score so far is low enough.
     """
     first, last = max(0, -offset), min(len(item), len(passage) - offset)
     equal = item[first:last] == passage[first + offset : last + offset]
     places = np.flatnonzero(equal)
     if not len(places):
         return 0, 0, 0
-    lengths = places[None, :] - places[:, None] + 1
-    matches = np.arange(len(places))[None, :] - np.arange(len(places))[:, None] + 1
-    lengths = np.where((matches >= MIN_SIMILARITY * lengths) & (lengths > 0), lengths, 0)
-    a, b = np.unravel_index(lengths.argmax(), lengths.shape)
-    return int(first + places[a]), int(lengths[a, b]), int(b - a + 1)
+    percent = round(100 * MIN_SIMILARITY)
+    score = 100 * np.arange(len(places)) - percent * places
+    starts = np.searchsorted(-np.minimum.accumulate(score), percent - 100 - score)
+    lengths = places - places[starts] + 1
+    b = int(lengths.argmax())
+    a = int(starts[b])
+    return int(first + places[a]), int(lengths[b]), b - a + 1
 
 
 def _seed_table(items: DataFrame) -> DataFrame:
-    """``seed, item, item_at`` of every place of every benchmark text."""
+    """``seed, item, item_at`` of every place of every benchmark text.
+
+    ``whole`` is the number of words of a text too short for the masks, which has one seed, else 0.
+    """
 
     def split(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for item, text in zip(part["item"], part["text"]):
                 words = word_hashes(text)
-                for k in range(len(MASKS)):
+                whole = len(words) if len(words) <= len(_WHOLE) else 0
+                for k in [len(MASKS) + whole - 1] if whole else range(len(MASKS)):
                     found = seeds(words, k).view(np.int64)
-                    yield pd.DataFrame({"seed": found, "item": item, "item_at": np.arange(len(found))})
+                    yield pd.DataFrame({"seed": found, "item": item, "item_at": np.arange(len(found)), "whole": whole})
 
-    return items.mapInPandas(split, "seed long, item long, item_at int")
+    return items.mapInPandas(split, "seed long, item long, item_at int, whole int")
 
 
 def _passages(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
@@ -111,14 +124,32 @@ def _passages(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary")).mapInPandas(scan, schema)
 
 
+def _whole_texts(docs: DataFrame, table: DataFrame, lengths: list[int]) -> DataFrame:
+    """The first place in each of ``docs`` of every benchmark text in ``table``, all of them of ``lengths`` words."""
+
+    def scan(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for doc_id, text in zip(part["doc_id"], part["text"]):
+                words = word_hashes(text)
+                for n in lengths:
+                    found, at = np.unique(seeds(words, len(MASKS) + n - 1).view(np.int64), return_index=True)
+                    yield pd.DataFrame({"doc_id": pd.Series([doc_id] * len(at), dtype=part["doc_id"].dtype), "seed": found, "start": at})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    places = docs.select("doc_id", F.col("text").cast("binary")).mapInPandas(scan, f"doc_id {kind}, seed long, start int")
+    words = F.col("whole")
+    return places.join(table, "seed").select(
+        "doc_id", "item", "start", F.lit(0).alias("item_start"), words.alias("words"), words.alias("equal_words")
+    )
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages that ``docs`` (``doc_id, text``) share with ``benchmark`` (``item_id, text``).
 
     One row per document and item with the longest overlap: ``doc_id, item_id,
     start`` (the document's word), ``item_start, words, equal_words``. Overlaps
     have :data:`MIN_WORDS` words or more, some of which may be substituted.
-    Items shorter than that must occur whole; items of fewer than six words
-    have no seed and are never found. Null and empty texts share nothing. Rows
+    Items shorter than that must occur whole. Null and empty texts share nothing. Rows
     that repeat a ``doc_id`` count as one document, and so do rows without one;
     the same holds for items.
     """
@@ -134,7 +165,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = passages.select("passage_no", F.explode(F.arrays_zip("seeds", "places")).alias("hit"))
     aligned = (
         hits.select("passage_no", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))
-        .join(table, "seed")
+        .join(table.where("whole = 0"), "seed")
         .select("passage_no", "item", (F.col("place") - F.col("item_at")).alias("offset"))
         .distinct()
     )
@@ -154,8 +185,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         aligned.join(passages.select("passage_no", "doc_id", "start", "passage"), "passage_no")
         .join(items, "item")
         .mapInPandas(verify, f"doc_id {kind}, item long, start int, item_start int, words int, equal_words int")
-        .join(named.select("item", "item_id").distinct(), "item")
     )
+    short = table.where("whole > 0")
+    lengths = [row.whole for row in short.select("whole").distinct().collect()]
+    if lengths:
+        found = found.unionByName(_whole_texts(docs, short, lengths))
+    found = found.join(named.select("item", "item_id").distinct(), "item")
     longest = F.max_by(
         F.struct("start", "item_start", "words", "equal_words"), F.struct("words", "equal_words", -F.col("start"))
     )
