@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wakeline.forest import RandomCutForest, RandomCutForestModel
 from wakeline.functions.lineage import materialize
-from wakeline.operators import anomalies, features, fishing, gears, profile
+from wakeline.operators import anomalies, features, fishing, gears, ports, profile
 from wakeline.schema import MODEL_RECORD_FILE
 from wakeline.sources import fs, publish
 from wakeline.sources.position_files import file_names, read_position_csv
@@ -256,3 +256,18 @@ def classify_vessel_gear_job(spark: SparkSession, positions: DataFrame, model_di
     fs.write_text(spark, fs.join(model_dir, f"{GEAR_DIR}.json"), json.dumps(found, indent=2))
     log.info("trained the gear classifier; on held-out vessels: %s", found)
     return judged.select("mmsi", "gear", "held_out", "predicted_gear", "confidence")
+
+
+PORT_CELLS_DIR = "port_cells"
+
+
+def discover_ports_job(spark: SparkSession, positions: DataFrame, output_dir: str) -> DataFrame:
+    """Find the ports that vessels use and return one row for each.
+
+    The port of every cell goes to ``port_cells`` under ``output_dir``, to name
+    port calls and the ends of trips by.
+    """
+    in_port = materialize(ports.vessel_days_in_port(positions))
+    path = fs.join(output_dir, PORT_CELLS_DIR)
+    ports.port_cells(in_port).write.mode("overwrite").parquet(path)
+    return ports.port_summary(in_port, spark.read.parquet(path))

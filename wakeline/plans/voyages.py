@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators import encounters, transponders, trips
+from wakeline.operators import encounters, features, habits, transponders, trips
 from wakeline.plans import jobs
 from wakeline.sources import fs
 from wakeline.sources.tables import read_positions
@@ -40,3 +40,13 @@ def fishing_events(spark: SparkSession, base_dir: str) -> DataFrame:
     model_dir = fs.work_dir(spark, "fishing")
     jobs.train_fishing_detector_job(spark, read_positions(spark, base_dir), model_dir)
     return jobs.fishing_events_job(read_positions(spark, base_dir), model_dir)
+
+
+def discover_ports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ports that vessels use, with their cells, vessels and reports."""
+    return jobs.discover_ports_job(spark, read_positions(spark, base_dir), fs.work_dir(spark, "ports"))
+
+
+def vessel_behaviour_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vessel-days compared with the vessel's own recent days."""
+    return habits.behaviour_changes(features.vessel_day_features(read_positions(spark, base_dir)))
