@@ -6,6 +6,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -93,3 +94,18 @@ def test_a_vessels_gear_is_the_usual_known_one(spark):
         "*", "1D speed", "1D distance_from_port", "CAST(NULL AS DOUBLE) distance_from_shore"
     )
     assert {r.mmsi: r.gear for r in gears.vessel_tracks(table).collect()} == {1: "a", 2: "c", 3: "unknown"}
+
+
+def test_classifiers_work_after_a_metric_was_observed(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).count()
+    assert seen.get == {"rows": 3}
+    rows = [(v, "ab"[v % 2], 3.0 + 9 * (v % 2), 50_000.0, 50_000.0, 1.0 - v % 2) for v in range(20)]
+    reports = spark.createDataFrame(
+        rows, "mmsi long, gear string, speed double, distance_from_shore double, distance_from_port double, is_fishing double"
+    )
+    detector = fishing.train_fishing_detector(reports.withColumn("label", fishing.fishing_label()))
+    assert fishing.detect_fishing(reports, detector).where("predicted = is_fishing").count() == 20
+    vessels = gears.vessel_tracks(reports)
+    found = gears.classify_gear(vessels, gears.train_gear_classifier(vessels))
+    assert found.where("gear = predicted_gear").count() == 20

@@ -50,7 +50,9 @@ def train_fishing_detector(labelled: DataFrame, trees: int = 20, depth: int = 8,
         VectorAssembler(inputCols=["in_gear", *[f"in_{m}" for m in MEASURES]], outputCol="inputs"),
         RandomForestClassifier(featuresCol="inputs", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed),
     ]
-    return Pipeline(stages=stages).fit(with_inputs(labelled).select("label", "gear", *[f"in_{m}" for m in MEASURES]))
+    detector = Pipeline(stages=stages).fit(with_inputs(labelled).select("label", "gear", *[f"in_{m}" for m in MEASURES]))
+    # a copy has no training summary, which holds the session: tasks can't be sent one that has observed metrics
+    return detector.copy()
 
 
 def detect_fishing(positions: DataFrame, detector: PipelineModel) -> DataFrame:

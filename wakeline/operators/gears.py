@@ -58,7 +58,8 @@ def train_gear_classifier(vessels: DataFrame, trees: int = 100, depth: int = 8,
     ]
     names = StringIndexer(inputCol="gear", outputCol="gear_number", stringOrderType="alphabetAsc").fit(vessels)
     forest = Pipeline(stages=stages).fit(_inputs(names.transform(vessels)))
-    return PipelineModel([names.setHandleInvalid("keep"), *forest.stages])
+    # a copy has no training summary, which holds the session: tasks can't be sent one that has observed metrics
+    return PipelineModel([names.setHandleInvalid("keep"), *forest.stages]).copy()
 
 
 def classify_gear(vessels: DataFrame, classifier: PipelineModel) -> DataFrame:
