@@ -75,6 +75,12 @@ def test_made_up_encounters(spark, most):
     assert encounters.vessel_encounters(table.limit(0)).count() == 0
 
 
+def test_reports_are_not_moved_to_find_crowded_cells(spark):
+    table = spark.createDataFrame(invented_meetings(), SCHEMA)
+    plan = encounters.vessel_encounters(table)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Join LeftOuter" in line and "rightHint=(strategy=broadcast)" in line for line in plan.splitlines()) == 2
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_encounters_of_the_tables(spark, scale):
     positions = read_positions(spark, data_dir(scale))

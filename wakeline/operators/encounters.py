@@ -39,12 +39,14 @@ def vessel_encounters(
     space and time. Contacts of two vessels form one encounter while each
     follows the one before within ``gap_seconds``. Repeated reports count once.
 
-    Space and time are cut into cells twice as wide as a contact reaches, so
-    each report looks for others in two cells a direction. Cells narrow in
-    degrees towards the equator and wrap around at the antimeridian.
+    Space is cut into cells twice as wide as a contact reaches, so each report
+    looks for others in two cells a direction. Cells narrow in degrees towards
+    the equator and wrap around at the antimeridian. Time is cut into longer
+    slots, so that most reports look in one only and fewer are sent around.
     """
     reach = near_metres / EARTH_RADIUS_M
     height = 2 * math.degrees(reach) * (1 + 1e-9)
+    slot_seconds = 6 * near_seconds
     reports = (
         located_reports(positions)
         .where(~F.isnan("distance_from_port") & (F.col("distance_from_port") > PORT_METRES))
@@ -56,14 +58,15 @@ def vessel_encounters(
         around, degrees = _columns_around(band, height, reach)
         return F.pmod(F.floor((F.col("lon") + 180 + shift * degrees) * around / 360), around)
 
-    band, slot = F.floor(F.col("lat") / height), F.floor(F.col("timestamp") / (2 * near_seconds))
+    band, slot = F.floor(F.col("lat") / height), F.floor(F.col("timestamp") / slot_seconds)
     homes = reports.withColumn("band", band).withColumns({"column": cell(F.col("band"), 0), "slot": slot})
     cells = ["band", "column", "slot"]
-    busy = homes.groupBy(cells).count().where(F.col("count") > most)
+    # at most one row for each ``most`` reports: sent to every task, so that the reports needn't be moved for it
+    busy = F.broadcast(homes.groupBy(cells).count().where(F.col("count") > most))
     parts = F.coalesce(F.ceil(F.col("count") / most), F.lit(1))
 
     bands = F.array(*[F.floor(F.col("lat") / height + shift) for shift in (-0.5, 0.5)])
-    slots = F.array(*[F.floor((F.col("timestamp") + shift) / (2 * near_seconds)) for shift in (-near_seconds, near_seconds)])
+    slots = F.array_distinct(F.array(*[F.floor((F.col("timestamp") + shift) / slot_seconds) for shift in (-near_seconds, near_seconds)]))
     looking = (
         reports.withColumn("band", F.explode(bands))
         .withColumn("column", F.explode(F.array_distinct(F.array(cell(F.col("band"), -1), cell(F.col("band"), 1)))))
