@@ -232,3 +232,9 @@ def test_retries_write_nothing_and_an_earlier_copy_replaces(spark, scratch):
         changes = spark.read.schema("request_id long").json(os.path.join(out, "results", "changes", f"batch_id={i}"))
         counts.append((changes.count(), [r.anomaly_score for r in stream.read_scored_requests(spark, out).collect()]))
     assert counts == [(1, [1.0]), (0, [1.0]), (1, [3.0])]
+
+
+def test_request_state_is_kept_without_a_python_call_for_each_request(spark, scratch):
+    requests = stream.file_stream(spark, scratch, stream.REQUEST_SCHEMA)
+    plan = stream.earliest_arrivals(requests)._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.columns import count_where, event_time, utc_date
+from wakeline.functions.lineage import spread
 from wakeline.operators import anomalies, features, plausibility, quality, requests
 from wakeline.schema import DAILY_COLUMNS, POSITION_SCHEMA
 from wakeline.sources import fs
@@ -305,7 +306,17 @@ def earliest_arrivals(requests_stream: DataFrame, horizon: str | None = None) ->
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    keep_ms = _horizon_ms(horizon) if horizon else None
+    arrived = F.col("received_at").isNotNull()
+    us = F.coalesce(F.unix_micros("received_at"), F.lit(_NEVER)).alias("us")
+    sent = [F.when(arrived, F.col(c)).alias(c) for c in ("content_type", "body")]
+    received_at = F.when(F.col("us") != _NEVER, F.timestamp_micros("us")).alias("received_at")
+    if horizon is None:
+        # the time is one value for a whole micro-batch, so it tells whether the earliest copy came in this one
+        now = F.current_timestamp()
+        copies = requests_stream.select("request_id", F.struct(us, now.alias("seen"), *sent).alias("copy"))
+        changed = copies.groupBy("request_id").agg(F.min("copy").alias("copy")).where(F.col("copy.seen") == now)
+        return changed.select("request_id", "copy.*").select("request_id", received_at, "content_type", "body")
+    keep_ms = _horizon_ms(horizon)
 
     def keep_earliest(key, batches, state):
         import pandas as pd
@@ -324,31 +335,21 @@ def earliest_arrivals(requests_stream: DataFrame, horizon: str | None = None) ->
         if best is not known:
             state.update(best)
             yield pd.DataFrame([(key[0], *best)], columns=["request_id", "us", "content_type", "body"])
-        if keep_ms is not None:
-            state.setTimeoutTimestamp(max(best[0] // 1000 + keep_ms, state.getCurrentWatermarkMs() + 1))
+        state.setTimeoutTimestamp(max(best[0] // 1000 + keep_ms, state.getCurrentWatermarkMs() + 1))
 
-    copies = requests_stream
-    if horizon:
-        copies = copies.where(F.col("received_at").isNotNull()).withWatermark("received_at", horizon)
-    arrived = F.col("received_at").isNotNull()
     first = (
-        copies.select(
-            "request_id",
-            F.coalesce(F.unix_micros("received_at"), F.lit(_NEVER)).alias("us"),
-            F.when(arrived, F.col("content_type")).alias("content_type"),
-            F.when(arrived, F.col("body")).alias("body"),
-            "received_at",
-        )
+        requests_stream.where(arrived)
+        .withWatermark("received_at", horizon)
+        .select("request_id", us, *sent, "received_at")
         .groupBy("request_id")
         .applyInPandasWithState(
             keep_earliest,
             f"request_id BIGINT, {_EARLIEST}",
             _EARLIEST,
             "update",
-            GroupStateTimeout.EventTimeTimeout if horizon else GroupStateTimeout.NoTimeout,
+            GroupStateTimeout.EventTimeTimeout,
         )
     )
-    received_at = F.when(F.col("us") != _NEVER, F.timestamp_micros("us")).alias("received_at")
     return first.select("request_id", received_at, "content_type", "body")
 
 
@@ -371,8 +372,8 @@ def stream_score_requests(
     rejected = KeyedChangeLog(fs.join(output_dir, "rejected"), ["request_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # used four times below: kept, so that the state is worked out once
-        batch.persist()
+        # used four times below: kept, so that the state is worked out once, and dealt out evenly for the scoring
+        batch = spread(batch, always=True).persist()
         try:
             recs = requests.parse_first_arrivals(batch).select(
                 "request_id", F.struct("record_no", score.alias("anomaly_score")).alias("record")
