@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from wakeline.forest import RandomCutForest, RandomCutForestModel
-from wakeline.forest.trees import PackedForest
+from wakeline.forest.trees import PackedForest, grow_tree
 from wakeline.operators import anomalies, features
 from wakeline.sources.tables import read_positions
 
@@ -123,3 +123,21 @@ def test_evaluate_flags_example(spark):
     assert r["recall"] == pytest.approx(0.5) and r["f1"] == pytest.approx(4 / 7)
     none = anomalies.evaluate_flags(flagged.withColumn("is_anomaly", F.lit(False)), truth).first()
     assert none["precision"] is None and none["f1"] is None
+
+
+def test_rows_scored_together_score_as_alone():
+    rng = np.random.default_rng(1)
+    points = rng.standard_cauchy((300, 18))
+    nodes = pd.concat([grow_tree(points[rng.permutation(300)[:64]], rng, tree) for tree in range(3)])
+    forest = PackedForest(nodes)
+    x = np.concatenate([points, rng.standard_cauchy((5000, 18)), np.zeros((1, 18))])
+    x[7, 3], x[8, 3], x[9, 3] = np.nan, np.inf, -np.inf
+    some = np.r_[0:40, 290:330, 5300]
+    # one row is followed alone; of many, those that share a node are scored together
+    alone = np.concatenate([forest.score(x[i : i + 1]) for i in some])
+    np.testing.assert_array_equal(forest.score(x)[some], alone)
+
+
+def test_scoring_deals_rows_in_one_task_a_core(spark, fitted, daily_vectors):
+    scored = fitted.transform(daily_vectors.repartition(3))
+    assert scored.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

@@ -39,10 +39,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wakeline.forest.trees import NODE_COLUMNS, NODE_SCHEMA, PackedForest, grow_tree
+from wakeline.forest.trees import NODE_COLUMNS, NODE_SCHEMA, SCORED_TOGETHER, PackedForest, grow_tree
 from wakeline.functions.columns import unit_hash
 from wakeline.functions.lineage import materialize
-from wakeline.functions.lineage import spread as spread_rows
 from wakeline.session import ship_package
 
 
@@ -235,8 +234,18 @@ def _grow(samples: DataFrame, keys, feats, seed) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least all cores ahead of Python scoring."""
-    return spread_rows(df, always=True)
+    """``df`` dealt over all cores ahead of Python scoring.
+
+    One task per core: a row costs less the more rows are scored together, and
+    tasks read theirs in batches, so large ones need no more memory.
+    """
+    return df if df.isStreaming else df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
+def scores_of(forest: PackedForest, batches: list[np.ndarray]) -> Iterator[pd.Series]:
+    """The scores of each batch, worked out for all of them together."""
+    ends = np.cumsum([len(b) for b in batches])[:-1]
+    return map(pd.Series, np.split(forest.score(np.concatenate(batches)), ends))
 
 
 class RandomCutForestModel(Model, _ForestParams, MLWritable, MLReadable):
@@ -263,12 +272,15 @@ class RandomCutForestModel(Model, _ForestParams, MLWritable, MLReadable):
         @F.pandas_udf(T.DoubleType())
         def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             forest = shared.value
+            held, rows = [], 0
             for s in batches:
-                x = np.vstack([np.asarray(v, dtype=np.float64) for v in s]) if len(s) else None
-                if x is None:
-                    yield pd.Series([], dtype="float64")
-                else:
-                    yield pd.Series(forest.score(x))
+                held.append(np.vstack(s).astype(np.float64, copy=False) if len(s) else np.empty((0, forest.box_min.shape[1])))
+                rows += len(s)
+                if rows >= SCORED_TOGETHER:
+                    yield from scores_of(forest, held)
+                    held, rows = [], 0
+            if held:
+                yield from scores_of(forest, held)
 
         return score
 

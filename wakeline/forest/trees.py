@@ -45,6 +45,13 @@ NODE_COLUMNS = [
 # Relative overshoot of a box still counted as inside it.
 SNAP = 1e-9
 
+# Rows scored in one go: the more rows share a node, the less each costs.
+SCORED_TOGETHER = 262_144
+# Fewer rows than this at a node are not worth a step of their own.
+GROUP = 400
+# Pairs of row and tree that are followed one by one at a time, about.
+WALKED_TOGETHER = 65_536
+
 NODE_SCHEMA = (
     "tree_id INT, node_id INT, left_id INT, right_id INT, cut_dim INT, cut_value DOUBLE, "
     "n_points INT, box_min ARRAY<DOUBLE>, box_max ARRAY<DOUBLE>"
@@ -109,24 +116,122 @@ class PackedForest:
         self.n = nodes["n_points"].astype(np.float64).to_numpy()
         self.box_min = np.vstack(nodes["box_min"].map(np.asarray).to_list()).astype(np.float64)
         self.box_max = np.vstack(nodes["box_max"].map(np.asarray).to_list()).astype(np.float64)
-        self.side_sum = _row_sum(self.box_max - self.box_min)
+        self.side_sum = _sum_rows((self.box_max - self.box_min).T)
+        parent = np.full(len(nodes), -1)
+        inner = np.flatnonzero(self.left >= 0)
+        parent[self.left[inner]] = parent[self.right[inner]] = inner
+        top = (parent < 0)[:, None]
+        self.min_moved = top | (self.box_min != self.box_min[parent])
+        self.max_moved = top | (self.box_max != self.box_max[parent])
 
-    def score(self, x: np.ndarray, chunk: int = 1024) -> np.ndarray:
+    def score(self, x: np.ndarray, chunk: int = SCORED_TOGETHER) -> np.ndarray:
         """Mean expected displacement over the trees for each row of ``x`` (n x d)."""
         out = np.empty(len(x), dtype=np.float64)
-        for start in range(0, len(x), chunk):
-            out[start : start + chunk] = self._score_chunk(x[start : start + chunk])
+        with np.errstate(divide="ignore", invalid="ignore"):
+            for start in range(0, len(x), chunk):
+                out[start : start + chunk] = self._score_chunk(x[start : start + chunk])
         return out
 
     def _score_chunk(self, x: np.ndarray) -> np.ndarray:
-        b, t = len(x), self.n_trees
+        """Rows that share a node are scored together while they are many, the others one by one."""
+        columns = np.ascontiguousarray(x.T)
         slack = SNAP * (1.0 + np.abs(x))
-        row = np.repeat(np.arange(b), t)
-        cur = np.tile(self.roots, b)
-        reach = np.ones(b * t)
-        best = np.zeros(b * t)
-        acc = np.zeros(b * t)
-        active = np.arange(b * t)
+        total = np.zeros(len(x))
+        scores, single, waiting = [], [], 0
+        for root in self.roots.tolist():
+            own, few = self._score_groups(columns, root)
+            single += [(len(scores), *group) for group in few]
+            scores.append(own)
+            waiting += sum(len(group[1]) for group in few)
+            if waiting >= WALKED_TOGETHER or root == self.roots[-1]:
+                self._score_singly(x, slack, single, scores)
+                for own in scores:
+                    total += own
+                scores, single, waiting = [], [], 0
+        return total / self.n_trees
+
+    def _groups(self, columns: np.ndarray, root: int) -> tuple[np.ndarray, list[tuple]]:
+        """The rows ordered so that each node's are neighbours, and the nodes that hold rows.
+
+        Nodes come parents first, as ``(node, start, middle, end)``; the rows up to
+        ``middle`` go left. It is None for fewer than ``GROUP`` rows, which are not
+        followed further.
+        """
+        order = np.arange(columns.shape[1])
+        groups, stack = [], [(root, 0, len(order))]
+        while stack:
+            node, start, end = stack.pop()
+            if end - start < GROUP:
+                if end > start:
+                    groups.append((node, start, None, end))
+                continue
+            middle = end
+            if self.left[node] >= 0:
+                rows = order[start:end]
+                go_left = columns[self.dim[node]].take(rows) <= self.cut[node]
+                to_left, to_right = rows.take(np.flatnonzero(go_left)), rows.take(np.flatnonzero(~go_left))
+                middle = start + len(to_left)
+                order[start:middle], order[middle:end] = to_left, to_right
+                stack += [(int(self.right[node]), middle, end), (int(self.left[node]), start, middle)]
+            groups.append((node, start, middle, end))
+        return order, groups
+
+    def _score_groups(self, columns: np.ndarray, root: int) -> tuple[np.ndarray, list[tuple]]:
+        """One tree's scores, and the small groups left to score, as (node, rows, reach, best, score).
+
+        A node's box lies within its parent's, so the distance outside it is the
+        parent's or, at the sides that moved, the new one if larger.
+        """
+        order, groups = self._groups(columns, root)
+        n = len(order)
+        xs = [column.take(order) for column in columns]
+        slack = [SNAP * (1.0 + np.abs(column)) for column in xs]
+        out = np.zeros((len(xs), n))
+        reach, best, acc, spare = np.ones(n), np.zeros(n), np.zeros(n), np.empty(n)
+        few = []
+        for node, start, middle, end in groups:
+            rows = slice(start, end)
+            if middle is None:
+                few.append((node, order[rows], reach[rows], best[rows], acc[rows]))
+                continue
+            gap = spare[: end - start]
+            for low, moved, box in ((True, self.min_moved, self.box_min), (False, self.max_moved, self.box_max)):
+                dims = np.flatnonzero(moved[node])
+                for dim, side in zip(dims.tolist(), box[node, dims].tolist()):
+                    x, far = xs[dim][rows], out[dim, rows]
+                    np.subtract(side, x, out=gap) if low else np.subtract(x, side, out=gap)
+                    np.subtract(gap, slack[dim][rows], out=gap)
+                    np.maximum(far, gap, out=far)
+            base = self.side_sum[node]
+            ext = _sum_rows(out[:, rows])
+            ext += base
+            p = 1.0 - base / ext
+            extended = ext > 0.0
+            if not extended.all():
+                p[~extended] = 0.0
+            r, b, a = reach[rows], best[rows], acc[rows]
+            a += r * p * np.maximum(b, self.n[node])
+            r *= 1.0 - p
+            if self.left[node] < 0:
+                a += r * b
+                continue
+            n_left, n_right = self.n[self.left[node]], self.n[self.right[node]]
+            to_left, to_right = best[start:middle], best[middle:end]
+            np.maximum(to_left, n_right / (n_left + 1.0), out=to_left)
+            np.maximum(to_right, n_left / (n_right + 1.0), out=to_right)
+        scores = np.empty(n)
+        scores[order] = acc
+        return scores, few
+
+    def _score_singly(self, x: np.ndarray, slack: np.ndarray, groups: list[tuple], scores: list[np.ndarray]) -> None:
+        """Take each row of ``groups`` from its node to a leaf and put its score into its tree's ``scores``."""
+        if not groups:
+            return
+        trees, nodes, rows, reaches, bests, accs = zip(*groups)
+        sizes = [len(r) for r in rows]
+        cur = np.repeat(nodes, sizes)
+        row, reach, best, acc = map(np.concatenate, (rows, reaches, bests, accs))
+        active = np.arange(len(row))
         while active.size:
             nd = cur[active]
             ra = row[active]
@@ -141,9 +246,8 @@ class PackedForest:
             out -= slack[ra]
             np.maximum(out, 0.0, out=out)
             base = self.side_sum[nd]
-            ext = base + _row_sum(out)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                p = np.where(ext > 0.0, 1.0 - base / ext, 0.0)
+            ext = base + _sum_rows(out.T)
+            p = np.where(ext > 0.0, 1.0 - base / ext, 0.0)
             r = reach[active]
             bst = best[active]
             acc[active] += r * p * np.maximum(bst, self.n[nd])
@@ -161,14 +265,24 @@ class PackedForest:
             best[act] = np.maximum(bst[inner], self.n[sib] / (self.n[child] + 1.0))
             cur[act] = child
             active = act
-        per_tree = acc.reshape(b, t)
-        total = np.zeros(b)
-        for j in range(t):
-            total += per_tree[:, j]
-        return total / t
+        ends = np.cumsum(sizes).tolist()
+        for tree, own, end in zip(trees, rows, ends):
+            scores[tree][own] = acc[end - len(own) : end]
 
 
-def _row_sum(a: np.ndarray) -> np.ndarray:
-    """Sum of each row; every row is reduced on its own, so a row's result never
-    depends on the other rows of its batch."""
-    return np.ascontiguousarray(a).sum(axis=1)
+def _sum_rows(a: np.ndarray) -> np.ndarray:
+    """Sum over the first axis, always added in the same order: a row's score never
+    depends on the other rows of its batch or on how many share its nodes."""
+    whole = len(a) - len(a) % 8
+    if whole:
+        lanes = a[:8]
+        for k in range(8, whole, 8):
+            lanes = lanes + a[k : k + 8]
+        lanes = lanes[0::2] + lanes[1::2]
+        lanes = lanes[0::2] + lanes[1::2]
+        total = lanes[0] + lanes[1]
+    else:
+        total = np.zeros(a.shape[1])
+    for column in a[whole:]:
+        total += column
+    return total
