@@ -138,6 +138,35 @@ def test_rows_scored_together_score_as_alone():
     np.testing.assert_array_equal(forest.score(x)[some], alone)
 
 
+def followed_to_the_leaf(nodes: pd.DataFrame, x: np.ndarray) -> float:
+    """A point's expected displacement in one tree, with every node down to the leaf."""
+    by_id = {r.node_id: r for r in nodes.itertuples()}
+    node, reach, best, score = by_id[0], 1.0, 0.0, 0.0
+    while True:
+        low, high = np.array(node.box_min), np.array(node.box_max)
+        outside = np.maximum(np.maximum(low - x, x - high) - 1e-9 * (1 + np.abs(x)), 0).sum()
+        cut_off = outside / (outside + (high - low).sum()) if outside else 0.0
+        score += reach * cut_off * max(best, node.n_points)
+        reach *= 1 - cut_off
+        if pd.isna(node.left_id):
+            return score + reach * best
+        left, right = by_id[node.left_id], by_id[node.right_id]
+        node, other = (left, right) if x[int(node.cut_dim)] <= node.cut_value else (right, left)
+        best = max(best, other.n_points / (node.n_points + 1))
+
+
+def test_scoring_ends_where_the_score_is_settled():
+    rng = np.random.default_rng(2)
+    points = np.concatenate([rng.standard_normal((60, 4)), np.ones((4, 4))])
+    nodes = grow_tree(points, rng)
+    forest = PackedForest(nodes)
+    x = np.concatenate([points, 2 * rng.standard_normal((20_000, 4))])
+    some = np.r_[0:500]
+    np.testing.assert_allclose(forest.score(x)[some], [followed_to_the_leaf(nodes, row) for row in x[some]], rtol=1e-9)
+    scored = {node for node, *_ in forest._groups(np.ascontiguousarray(x.T), 0)[1]}
+    assert len(scored) < len(nodes) / 2
+
+
 def test_scoring_deals_rows_in_one_task_a_core(spark, fitted, daily_vectors):
     scored = fitted.transform(daily_vectors.repartition(3))
     assert scored.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

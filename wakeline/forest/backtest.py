@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wakeline.forest.estimator import RandomCutForestModel
 from wakeline.forest.trees import NODE_COLUMNS, NODE_SCHEMA, grow_tree
 from wakeline.functions.columns import unit_hash
+from wakeline.functions.lineage import materialize
 from wakeline.session import ship_package
 
 
@@ -33,17 +34,24 @@ def grow_before(
     hashed = rows.withColumn("_hash", unit_hash(seed, "mmsi", "date_float_ts"))
     best = hashed.withColumn("_rank", F.row_number().over(Window.partitionBy("month").orderBy(*order)))
     later = F.filter(F.array(*map(F.lit, months)), lambda m: m > F.col("month"))
-    pools = (
+    pools = materialize(
         best.where(F.col("_rank") <= pool_size)
         .withColumn("forest_month", F.explode(later))
         .withColumn("_idx", F.row_number().over(Window.partitionBy("forest_month").orderBy(*order)) - 1)
         .where(F.col("_idx") < pool_size)
         .select("forest_month", "_idx", "features")
     )
+    # which places of a pool a tree draws depends on the pool's size only, and most pools are full;
+    # explicit counts keep adaptive execution from merging the trees into a few tasks
+    parts = rows.sparkSession.sparkContext.defaultParallelism * 4
+    sizes = pools.groupBy("forest_month").agg(F.count(F.lit(1)).cast("int").alias("_size"))
     tree_ids = F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))
-    by_tree = Window.partitionBy("forest_month", "tree_id").orderBy("_draw", "_idx")
+    by_tree = Window.partitionBy("_size", "tree_id").orderBy("_draw", "_idx")
     picks = (
-        pools.select("forest_month", "_idx", tree_ids.alias("tree_id"))
+        sizes.select("_size").distinct()
+        .select("_size", tree_ids.alias("tree_id"))
+        .repartition(parts, "_size", "tree_id")
+        .withColumn("_idx", F.explode(F.sequence(F.lit(0), F.col("_size") - 1)))
         .withColumn("_draw", unit_hash(seed, F.col("tree_id"), F.col("_idx")))
         .withColumn("_place", F.row_number().over(by_tree))
         .where(F.col("_place") <= samples)
@@ -55,7 +63,8 @@ def grow_before(
         nodes = grow_tree(np.vstack(sample["features"]), np.random.default_rng([seed, tree_id]), tree_id)
         return nodes.assign(forest_month=sample["forest_month"].iloc[0])
 
-    drawn = picks.join(pools, ["forest_month", "_idx"])
+    drawn = picks.join(sizes, "_size").join(pools, ["forest_month", "_idx"])
+    drawn = drawn.repartition(parts, "forest_month", "tree_id")
     grown = drawn.groupBy("forest_month", "tree_id").applyInPandas(grow, f"{NODE_SCHEMA}, forest_month DATE")
     return grown.select("forest_month", *NODE_COLUMNS)
 

@@ -18,6 +18,11 @@ that adds ``reach * p * max(best, n)``, and ``reach`` shrinks by ``1 - p``.
 Following the cut, ``best`` becomes ``max(best, n_sibling / (n_child + 1))``;
 at a leaf the remaining ``reach * best`` is added.
 
+Once ``best`` is at least a node's ``n``, nothing below changes it, and the
+remaining ``reach * best`` is the same wherever the point goes: the walk ends
+there. With ``worth = max(best, n)``, the score is then the root's ``worth`` less,
+at each step down, ``reach`` times the worth lost by it.
+
 The score jumps where a point meets a stored point exactly (duplicates are
 never cut off), so a point is taken as inside a box when it overshoots by
 no more than ``SNAP`` relative to its own size. The same vessel-day computed
@@ -48,7 +53,7 @@ SNAP = 1e-9
 # Rows scored in one go: the more rows share a node, the less each costs.
 SCORED_TOGETHER = 262_144
 # Fewer rows than this at a node are not worth a step of their own.
-GROUP = 400
+GROUP = 800
 # Pairs of row and tree that are followed one by one at a time, about.
 WALKED_TOGETHER = 65_536
 
@@ -113,21 +118,31 @@ class PackedForest:
         ).astype(np.int64)
         self.dim = nodes["cut_dim"].fillna(0).astype(np.int64).to_numpy()
         self.cut = nodes["cut_value"].fillna(0.0).astype(np.float64).to_numpy()
-        self.n = nodes["n_points"].astype(np.float64).to_numpy()
-        self.box_min = np.vstack(nodes["box_min"].map(np.asarray).to_list()).astype(np.float64)
-        self.box_max = np.vstack(nodes["box_max"].map(np.asarray).to_list()).astype(np.float64)
-        self.side_sum = _sum_rows((self.box_max - self.box_min).T)
-        parent = np.full(len(nodes), -1)
-        inner = np.flatnonzero(self.left >= 0)
-        parent[self.left[inner]] = parent[self.right[inner]] = inner
-        top = (parent < 0)[:, None]
-        self.min_moved = top | (self.box_min != self.box_min[parent])
-        self.max_moved = top | (self.box_max != self.box_max[parent])
+        box_min = np.vstack(nodes["box_min"].map(np.asarray).to_list()).astype(np.float64)
+        box_max = np.vstack(nodes["box_max"].map(np.asarray).to_list()).astype(np.float64)
+        self.width = box_min.shape[1]
+        self.side_sum = (box_max - box_min).sum(axis=1)
+        # lower sides negated, so that a point is outside any side it exceeds;
+        # the last row is the boundless box around the roots
+        self.sides = np.vstack([np.hstack([-box_min, box_max]), np.full(2 * self.width, np.inf)])
+        self.parent = np.full(len(nodes), -1)
+        n = nodes["n_points"].astype(np.float64).to_numpy()
+        self.best = np.zeros(len(nodes))
+        level = self.roots
+        while level.size:
+            level = level[self.left[level] >= 0]
+            left, right = self.left[level], self.right[level]
+            self.parent[left] = self.parent[right] = level
+            self.best[left] = np.maximum(self.best[level], n[right] / (n[left] + 1.0))
+            self.best[right] = np.maximum(self.best[level], n[left] / (n[right] + 1.0))
+            level = np.concatenate([left, right])
+        self.worth = np.maximum(self.best, n)
+        self.settled = self.best >= n
 
     def score(self, x: np.ndarray, chunk: int = SCORED_TOGETHER) -> np.ndarray:
         """Mean expected displacement over the trees for each row of ``x`` (n x d)."""
         out = np.empty(len(x), dtype=np.float64)
-        with np.errstate(divide="ignore", invalid="ignore"):
+        with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
             for start in range(0, len(x), chunk):
                 out[start : start + chunk] = self._score_chunk(x[start : start + chunk])
         return out
@@ -135,154 +150,132 @@ class PackedForest:
     def _score_chunk(self, x: np.ndarray) -> np.ndarray:
         """Rows that share a node are scored together while they are many, the others one by one."""
         columns = np.ascontiguousarray(x.T)
-        slack = SNAP * (1.0 + np.abs(x))
+        # rows close in the first tree are mostly close in the others, which are then read in order
+        near = self._groups(columns, self.roots[0])[0]
+        columns = columns.take(near, axis=1)
+        # a row with a value that is no finite number counts as inside every box
+        inside = np.where(np.isfinite(columns).all(axis=0), columns, np.nan)
         total = np.zeros(len(x))
         scores, single, waiting = [], [], 0
         for root in self.roots.tolist():
-            own, few = self._score_groups(columns, root)
+            own, few = self._score_groups(columns, inside, root)
             single += [(len(scores), *group) for group in few]
             scores.append(own)
             waiting += sum(len(group[1]) for group in few)
             if waiting >= WALKED_TOGETHER or root == self.roots[-1]:
-                self._score_singly(x, slack, single, scores)
+                self._score_singly(columns, inside, single, scores)
                 for own in scores:
                     total += own
                 scores, single, waiting = [], [], 0
-        return total / self.n_trees
+        out = np.empty(len(x))
+        out[near] = total / self.n_trees
+        return out
 
     def _groups(self, columns: np.ndarray, root: int) -> tuple[np.ndarray, list[tuple]]:
-        """The rows ordered so that each node's are neighbours, and the nodes that hold rows.
+        """The rows ordered so that each node's are neighbours, and the nodes left to score.
 
         Nodes come parents first, as ``(node, start, middle, end)``; the rows up to
         ``middle`` go left. It is None for fewer than ``GROUP`` rows, which are not
-        followed further.
+        followed further. Nodes that settle the score are left out.
         """
         order = np.arange(columns.shape[1])
         groups, stack = [], [(root, 0, len(order))]
         while stack:
             node, start, end = stack.pop()
+            if self.settled[node] or start == end:
+                continue
             if end - start < GROUP:
-                if end > start:
-                    groups.append((node, start, None, end))
+                groups.append((node, start, None, end))
                 continue
             middle = end
             if self.left[node] >= 0:
                 rows = order[start:end]
                 go_left = columns[self.dim[node]].take(rows) <= self.cut[node]
-                to_left, to_right = rows.take(np.flatnonzero(go_left)), rows.take(np.flatnonzero(~go_left))
+                to_left, to_right = rows.compress(go_left), rows.compress(~go_left)
                 middle = start + len(to_left)
                 order[start:middle], order[middle:end] = to_left, to_right
                 stack += [(int(self.right[node]), middle, end), (int(self.left[node]), start, middle)]
             groups.append((node, start, middle, end))
         return order, groups
 
-    def _score_groups(self, columns: np.ndarray, root: int) -> tuple[np.ndarray, list[tuple]]:
-        """One tree's scores, and the small groups left to score, as (node, rows, reach, best, score).
+    def _score_groups(self, columns: np.ndarray, inside: np.ndarray, root: int) -> tuple[np.ndarray, list[tuple]]:
+        """One tree's scores, and the small groups left to score, as (node, rows, outside, reach, score).
 
         A node's box lies within its parent's, so the distance outside it is the
-        parent's or, at the sides that moved, the new one if larger.
+        parent's and what the sides that moved add to it.
         """
         order, groups = self._groups(columns, root)
         n = len(order)
-        xs = [column.take(order) for column in columns]
-        slack = [SNAP * (1.0 + np.abs(column)) for column in xs]
-        out = np.zeros((len(xs), n))
-        reach, best, acc, spare = np.ones(n), np.zeros(n), np.zeros(n), np.empty(n)
+        points = [column.take(order) for column in inside]
+        outside, reach, acc, spare = np.zeros(n), np.ones(n), np.full(n, self.worth[root]), np.empty(n)
         few = []
         for node, start, middle, end in groups:
             rows = slice(start, end)
             if middle is None:
-                few.append((node, order[rows], reach[rows], best[rows], acc[rows]))
+                few.append((node, order[rows], outside[rows], reach[rows], acc[rows]))
                 continue
-            gap = spare[: end - start]
-            for low, moved, box in ((True, self.min_moved, self.box_min), (False, self.max_moved, self.box_max)):
-                dims = np.flatnonzero(moved[node])
-                for dim, side in zip(dims.tolist(), box[node, dims].tolist()):
-                    x, far = xs[dim][rows], out[dim, rows]
-                    np.subtract(side, x, out=gap) if low else np.subtract(x, side, out=gap)
-                    np.subtract(gap, slack[dim][rows], out=gap)
-                    np.maximum(far, gap, out=far)
-            base = self.side_sum[node]
-            ext = _sum_rows(out[:, rows])
-            ext += base
-            p = 1.0 - base / ext
-            extended = ext > 0.0
-            if not extended.all():
-                p[~extended] = 0.0
-            r, b, a = reach[rows], best[rows], acc[rows]
-            a += r * p * np.maximum(b, self.n[node])
-            r *= 1.0 - p
+            gap, far, r = spare[rows], outside[rows], reach[rows]
+            box = self.sides[node]
+            moved = self.sides[self.parent[node]] - box
+            for side in np.flatnonzero(moved).tolist():
+                low = side < self.width
+                values = points[side if low else side - self.width][rows]
+                past = np.flatnonzero(values < -box[side] if low else values > box[side])
+                if past.size:
+                    far[past] += np.clip(_reached(values.take(past), low) - box[side], 0.0, moved[side])
             if self.left[node] < 0:
-                a += r * b
+                acc[rows] -= np.where(far > 0.0, 0.0, r * (self.worth[node] - self.best[node]))
                 continue
-            n_left, n_right = self.n[self.left[node]], self.n[self.right[node]]
-            to_left, to_right = best[start:middle], best[middle:end]
-            np.maximum(to_left, n_right / (n_left + 1.0), out=to_left)
-            np.maximum(to_right, n_left / (n_right + 1.0), out=to_right)
+            base = self.side_sum[node]
+            np.add(far, base, out=gap)
+            np.divide(base, gap, out=gap)
+            r *= gap
+            for child, part in ((self.left[node], slice(start, middle)), (self.right[node], slice(middle, end))):
+                acc[part] -= reach[part] * (self.worth[node] - self.worth[child])
         scores = np.empty(n)
         scores[order] = acc
         return scores, few
 
-    def _score_singly(self, x: np.ndarray, slack: np.ndarray, groups: list[tuple], scores: list[np.ndarray]) -> None:
-        """Take each row of ``groups`` from its node to a leaf and put its score into its tree's ``scores``."""
+    def _score_singly(
+        self, columns: np.ndarray, inside: np.ndarray, groups: list[tuple], scores: list[np.ndarray]
+    ) -> None:
+        """Take each row of ``groups`` from its node to where it settles and put its score into its tree's ``scores``."""
         if not groups:
             return
-        trees, nodes, rows, reaches, bests, accs = zip(*groups)
+        trees, nodes, rows, outsides, reaches, accs = zip(*groups)
         sizes = [len(r) for r in rows]
-        cur = np.repeat(nodes, sizes)
-        row, reach, best, acc = map(np.concatenate, (rows, reaches, bests, accs))
+        node = np.repeat(nodes, sizes)
+        row, outside, reach, acc = map(np.concatenate, (rows, outsides, reaches, accs))
+        points = np.concatenate([_reached(inside, True), _reached(inside, False)]).T.copy()
         active = np.arange(len(row))
+        ra = row
         while active.size:
-            nd = cur[active]
-            ra = row[active]
-            xr = x[ra]
-            # distance outside the box per side: a point is never both below
-            # and above one side, so the larger signed gap minus the slack,
-            # clipped at 0, is exactly the sum of the two clipped gaps
-            out = self.box_min[nd]
-            out -= xr
-            np.subtract(xr, self.box_max[nd], out=xr)
-            np.maximum(out, xr, out=out)
-            out -= slack[ra]
-            np.maximum(out, 0.0, out=out)
-            base = self.side_sum[nd]
-            ext = base + _sum_rows(out.T)
-            p = np.where(ext > 0.0, 1.0 - base / ext, 0.0)
-            r = reach[active]
-            bst = best[active]
-            acc[active] += r * p * np.maximum(bst, self.n[nd])
-            r = r * (1.0 - p)
-            reach[active] = r
-            leaf = self.left[nd] < 0
-            done = active[leaf]
-            acc[done] += r[leaf] * bst[leaf]
-            inner = ~leaf
-            act = active[inner]
-            ndi = nd[inner]
-            go_left = x[ra[inner], self.dim[ndi]] <= self.cut[ndi]
-            child = np.where(go_left, self.left[ndi], self.right[ndi])
-            sib = np.where(go_left, self.right[ndi], self.left[ndi])
-            best[act] = np.maximum(bst[inner], self.n[sib] / (self.n[child] + 1.0))
-            cur[act] = child
-            active = act
+            gap = points.take(ra, axis=0)
+            gap -= self.sides.take(node, axis=0)
+            past = np.flatnonzero(gap > 0.0)
+            at, side = np.divmod(past, gap.shape[1])
+            moved = self.sides[self.parent[node[at]], side] - self.sides[node[at], side]
+            # in the order of the sides, as for rows scored together
+            np.add.at(outside, at, np.minimum(gap.ravel().take(past), moved))
+            leaf = self.left[node] < 0
+            if leaf.any():
+                acc[active[leaf]] -= np.where(
+                    outside[leaf] > 0.0, 0.0, reach[leaf] * (self.worth[node[leaf]] - self.best[node[leaf]])
+                )
+                inner = ~leaf
+                active, ra, node, outside, reach = (a[inner] for a in (active, ra, node, outside, reach))
+            base = self.side_sum[node]
+            reach *= base / (outside + base)
+            go_left = columns[self.dim[node], ra] <= self.cut[node]
+            child = np.where(go_left, self.left[node], self.right[node])
+            acc[active] -= reach * (self.worth[node] - self.worth[child])
+            on = ~self.settled[child]
+            active, ra, node, outside, reach = (a[on] for a in (active, ra, child, outside, reach))
         ends = np.cumsum(sizes).tolist()
         for tree, own, end in zip(trees, rows, ends):
             scores[tree][own] = acc[end - len(own) : end]
 
 
-def _sum_rows(a: np.ndarray) -> np.ndarray:
-    """Sum over the first axis, always added in the same order: a row's score never
-    depends on the other rows of its batch or on how many share its nodes."""
-    whole = len(a) - len(a) % 8
-    if whole:
-        lanes = a[:8]
-        for k in range(8, whole, 8):
-            lanes = lanes + a[k : k + 8]
-        lanes = lanes[0::2] + lanes[1::2]
-        lanes = lanes[0::2] + lanes[1::2]
-        total = lanes[0] + lanes[1]
-    else:
-        total = np.zeros(a.shape[1])
-    for column in a[whole:]:
-        total += column
-    return total
+def _reached(values: np.ndarray, low: bool) -> np.ndarray:
+    """How far values reach towards the lower or upper side, less what counts as inside it."""
+    return (-values if low else values) - SNAP * (1.0 + np.abs(values))
